@@ -11,10 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerlake.config import PayablesRules
+from ledgerlake.config import AssetRules, PayablesRules, ProjectRules
+from ledgerlake.plans import assets as A
+from ledgerlake.plans import histories as H
 from ledgerlake.plans import payables as P
+from ledgerlake.plans import projects as J
 from ledgerlake.sources.extracts import Extracts
 from ledgerlake.sources.tables import Warehouse
 
@@ -59,3 +63,58 @@ def daily_payables_run(x: Extracts, wh: Warehouse, as_of: dt.date, rules: Payabl
     write("vendor_items_report", P.vendor_items_report(vendor_items, carrier_list, rules), "gold",
           "ap_daily_vendor_items_report")
     return counts_frame(wh, counts)
+
+
+def monthly_assets_run(x: Extracts, wh: Warehouse, rules: AssetRules) -> DataFrame:
+    """Asset loads, dimensions, audit and depreciation reports, then the totals merge.
+
+    The totals history must already be seeded.  Every step but the last is a
+    full refresh; the merge is insert-only, so a rerun after a stop at any
+    step produces the same tables and adds no company-month twice.
+    """
+    counts: list[tuple[str, int]] = []
+
+    def write(step: str, df: DataFrame, layer: str, table: str) -> DataFrame:
+        written = wh.replace(df, layer, table)
+        counts.append((step, written.count()))
+        return written
+
+    register = write("ingest_asset_register", A.ingest_asset_register(x.table("fa_register")),
+                     "bronze", "rpa_asset_register")
+    detail = write("ingest_asset_detail", A.ingest_asset_detail(x.table("fa_detail")), "bronze", "rpa_asset_detail")
+    long = write("depreciation_long", A.depreciation_long(x.table("fa_depreciation")),
+                 "bronze", "rpa_asset_depreciation")
+    classes = x.table("fa_classes")
+    class_dim = write("class_dimension", A.class_dimension(classes), "silver", "ax_deprec_classe")
+    write("account_dimension", A.account_dimension(classes), "silver", "ax_deprec_contas")
+    write("asset_audit_report", A.asset_audit_report(register, detail, classes, rules), "gold", "asset_monthly_base")
+    write("depreciation_report", A.depreciation_report(long, class_dim, rules), "gold",
+          "asset_monthly_depreciation")
+    H.append_depreciation_totals(wh, A.depreciation_totals(long))
+    counts.append(("append_depreciation_totals", H.depreciation_history(wh).count()))
+    return counts_frame(wh, counts)
+
+
+def monthly_projects_run(x: Extracts, wh: Warehouse, register: DataFrame, rules: ProjectRules) -> DataFrame:
+    """Clean postings, extend both histories, parse settlement lines, write the projects report.
+
+    Both histories must already be seeded.  ``register`` is the asset
+    register giving AUC book values.
+    """
+    counts: list[tuple[str, int]] = []
+    cleaned = wh.replace(J.clean_postings(x.table("pj_postings"), rules), "bronze", "rpa_asset_postings")
+    counts.append(("clean_postings", cleaned.count()))
+    feed = cleaned.where(F.col("extracted_at") >= F.lit(rules.feed_start))
+    H.append_posting_periods(wh, feed)
+    history = H.posting_history(wh)
+    counts.append(("append_posting_periods", history.count()))
+    links = wh.replace(J.settlement_links(x.table("pj_settlement_lines")), "silver", "asset_korlist")
+    counts.append(("settlement_links", links.count()))
+    structure = x.table("pj_structure")
+    H.append_project_links(wh, J.new_link_candidates(links, structure, rules))
+    link_rows = H.link_history(wh)
+    counts.append(("append_project_links", link_rows.count()))
+    report = wh.replace(J.projects_report(link_rows, structure, register, history, rules.as_of, rules),
+                        "gold", "asset_monthly_projects")
+    counts.append(("projects_report", report.count()))
+    return counts_frame(wh, counts)
