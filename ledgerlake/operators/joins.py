@@ -4,9 +4,12 @@ All business joins are left outer equi-joins: unmatched rows of the left side
 survive and duplicate right-side keys multiply rows, exactly as a report
 expects.  Two scale concerns are handled here:
 
-* a dimension is broadcast only after its row count has been checked against a
-  bound (``broadcast_if_small``); above the bound the join stays a shuffle
-  join and adaptive execution decides;
+* a dimension is joined as a plain join: Spark broadcasts it when its size
+  (planner statistics, or the measured size under adaptive execution) is
+  below the broadcast threshold and shuffles both sides otherwise.  Where a
+  broadcast must be forced - distinct merge keys that a skewed source must
+  not be shuffled by - ``broadcast_if_small`` first counts the rows against a
+  bound and falls back to a shuffle join beyond it;
 * left rows whose key has a NULL part can never match, so they bypass the
   join instead of piling up in the one shuffle partition NULL hashes to.
 """
@@ -87,10 +90,15 @@ def lookup(
     dim: DataFrame,
     keys: KeyPairs,
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int = 0,
 ) -> DataFrame:
-    """Enrich ``df`` from a small dimension, broadcast when its size allows."""
-    return match_on_keys(df, broadcast_if_small(dim, max_rows), keys, how=how, split_null_keys=False)
+    """Enrich ``df`` from a dimension.
+
+    By default Spark picks the strategy from the dimension's size; with
+    ``max_rows`` the dimension is forced to broadcast after a count within
+    that bound.
+    """
+    return match_on_keys(df, broadcast_if_small(dim, max_rows), keys, how=how)
 
 
 def match_on_prefix(
@@ -100,7 +108,7 @@ def match_on_prefix(
     length: int,
     dim_key: str,
     prefix_name: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int = 0,
 ) -> DataFrame:
     """Left join on the first ``length`` characters of ``column``."""
     with_prefix = df.withColumn(prefix_name, F.substring(F.col(column).cast("string"), 1, length))
@@ -148,3 +156,33 @@ def new_rows(
         for lk, rk in pairs
     ]
     return source.join(t, reduce(lambda a, b: a & b, conds), "left_anti")
+
+
+def parent_attributes(df: DataFrame, parent_rows: DataFrame, keys: KeyPairs,
+                      aggregates: dict[str, Column]) -> DataFrame:
+    """Attach aggregates of each row's parent rows (e.g. the main asset's detail rows).
+
+    The parent rows are reduced to one row per parent key first, so a parent
+    with many rows neither multiplies the child rows nor lands in one task.
+    """
+    right_keys = [rk for _, rk in _pairs(keys)]
+    summary = parent_rows.groupBy(*right_keys).agg(*[agg.alias(name) for name, agg in aggregates.items()])
+    return match_on_keys(df, summary, keys)
+
+
+def parent_scalar(df: DataFrame, parent_rows: DataFrame, keys: KeyPairs, value: str, name: str,
+                  pick: str = "max") -> DataFrame:
+    """One value of the parent rows per key (``max`` or ``min``; deterministic, unlike FIRST)."""
+    agg = F.max(value) if pick == "max" else F.min(value)
+    return parent_attributes(df, parent_rows, keys, {name: agg})
+
+
+def join_latest_activity(df: DataFrame, activity: DataFrame, keys: KeyPairs, date_col: str,
+                         name: str) -> DataFrame:
+    """Attach the latest ``date_col`` of the activity rows with the same key.
+
+    The activity (postings) is aggregated before the join, with map-side
+    combine, so one very active key costs one row after the partial
+    aggregate.
+    """
+    return parent_attributes(df, activity, keys, {name: F.max(date_col)})

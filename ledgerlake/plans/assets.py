@@ -21,7 +21,7 @@ from ledgerlake.config import AssetRules
 from ledgerlake.functions import asset_rules as R
 from ledgerlake.functions.columns import as_identifier, composite_key, is_blank
 from ledgerlake.operators.aggregates import period_totals
-from ledgerlake.operators.joins import lookup, match_on_keys, parent_exists
+from ledgerlake.operators.joins import lookup, match_on_keys, match_on_prefix, parent_attributes, parent_exists
 from ledgerlake.operators.reshape import month_columns, unpivot_months
 
 DEFAULT = AssetRules()
@@ -354,15 +354,15 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
         "cost_ctr", "location", "plnt", "room", "depstart", "use_pct", "per", "eul", "elp", "arul", "arulp",
         F.lit(True).alias("__matched"),
     )
-    main_detail = det.where(F.col("sno") == main_sub).groupBy(
-        F.col("cocd").alias("company_code"), "asset"
-    ).agg(
-        F.collect_set("cost_ctr").alias("__main_ccs"),
-        F.max(F.col("cost_ctr").isNull().cast("int")).alias("__main_cc_null"),
-        F.max("arul").alias("__main_arul"),
+    main_rows = det.where(F.col("sno") == main_sub).select(
+        F.col("cocd").alias("company_code"), "asset", "cost_ctr", "arul"
     )
     rows = match_on_keys(base, own, KEY)
-    rows = match_on_keys(rows, main_detail, ["company_code", "asset"])
+    rows = parent_attributes(rows, main_rows, ["company_code", "asset"], {
+        "__main_ccs": F.collect_set("cost_ctr"),
+        "__main_cc_null": F.max(F.col("cost_ctr").isNull().cast("int")),
+        "__main_arul": F.max("arul"),
+    })
     rows = lookup(rows, species_classes(classes), ["type_name"])
 
     own_in_main = F.when(
@@ -423,8 +423,7 @@ def depreciation_report(long: DataFrame, class_dim: DataFrame, rules: AssetRules
         "conta",
         F.col("conta_descricao").alias("conta_descr"),
     )
-    with_class = long.withColumn("at13_class", F.substring("asset", 1, rules.class_prefix_length))
-    return lookup(with_class, dim, [("at13_class", "__classe")])
+    return match_on_prefix(long, dim, "asset", rules.class_prefix_length, "__classe", "at13_class")
 
 
 def depreciation_by_class_month(report: DataFrame) -> DataFrame:

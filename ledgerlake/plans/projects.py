@@ -17,7 +17,7 @@ from ledgerlake.config import ProjectRules
 from ledgerlake.functions import project_rules as R
 from ledgerlake.functions.columns import composite_key, normalized_header
 from ledgerlake.operators.aggregates import period_label
-from ledgerlake.operators.joins import match_on_keys
+from ledgerlake.operators.joins import join_latest_activity, match_on_keys
 from ledgerlake.operators.reshape import filter_prefix, split_tagged_records
 from ledgerlake.operators.windows import forward_fill
 
@@ -137,12 +137,6 @@ def new_link_candidates(links: DataFrame, structure: DataFrame, rules: ProjectRu
 
 # ---------------------------------------------------------------- report
 
-def last_posting_by_object(history: DataFrame) -> DataFrame:
-    """Latest posting date per ``company-object`` key (map-side combined)."""
-    key = composite_key("company_code", "object", sep="-")
-    return history.groupBy(key.alias("__object_key")).agg(F.max("posting_date").alias("last_date"))
-
-
 def projects_report(links: DataFrame, structure: DataFrame, register: DataFrame, history: DataFrame,
                     as_of: dt.date = DEFAULT.as_of, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Each project link with descriptions, dates, WBS status, AUC value and activity labels.
@@ -166,7 +160,8 @@ def projects_report(links: DataFrame, structure: DataFrame, register: DataFrame,
     rows = rows.withColumn(
         "__object_key", F.when(F.col("__wbs_matched"), composite_key("cocd", "wbs", sep="-"))
     )
-    rows = match_on_keys(rows, last_posting_by_object(history), ["__object_key"])
+    postings = history.select(composite_key("company_code", "object", sep="-").alias("__object_key"), "posting_date")
+    rows = join_latest_activity(rows, postings, ["__object_key"], "posting_date", "last_date")
     rows = match_on_keys(rows, values, [("cocd", "company_code"), ("auc", "asset")])
     return rows.select(
         *LINK_COLUMNS, "project_description", "pep_description",
