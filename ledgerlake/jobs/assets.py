@@ -160,3 +160,8 @@ def append_depreciation_totals(spark: SparkSession, folder: str, warehouse: Ware
     long = A.depreciation_long(_t(spark, folder, "fa_depreciation"))
     H.append_depreciation_totals(warehouse, A.depreciation_totals(long))
     return H.depreciation_history(warehouse)
+
+
+def seed_depreciation_history_from_file(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
+    """First load of the totals history from the historical totals file (run once, never monthly)."""
+    return H.seed_depreciation_history(warehouse, H.read_depreciation_seed(spark, path))

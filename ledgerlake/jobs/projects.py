@@ -110,3 +110,9 @@ def monthly_projects_run(spark: SparkSession, folder: str, warehouse: Warehouse,
 def normalize_headers(spark: SparkSession, folder: str, prefix: str = "AT15_") -> DataFrame:
     """Column names the settlement-report headers normalize to, one row per raw header."""
     return J.header_names(_t(spark, folder, "pj_settlement_lines"), prefix)
+
+
+def seed_project_history_from_file(spark: SparkSession, path: str, warehouse: Warehouse,
+                                   rules: ProjectRules = DEFAULT) -> DataFrame:
+    """First load of the link history from the historical links file (run once, never monthly)."""
+    return H.seed_project_history(warehouse, J.project_links_seed(H.read_project_seed(spark, path), rules))

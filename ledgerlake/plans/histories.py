@@ -11,13 +11,15 @@ overwriting that one partition, and readers of one period prune the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.operators.joins import new_rows
 from ledgerlake.plans.assets import HISTORY_COLUMNS as TOTALS_COLUMNS
 from ledgerlake.plans.projects import HISTORY_COLUMNS as POSTING_COLUMNS
 from ledgerlake.plans.projects import LINK_COLUMNS
+from ledgerlake.sources.files import read_locale_csv, read_strict_csv
 from ledgerlake.sources.tables import Warehouse
 
 POSTING_HISTORY = ("silver", "asset_posting_history")
@@ -62,9 +64,18 @@ def repair_posting_period(wh: Warehouse, feed: DataFrame, period: int, fiscal_ye
 
 # ---------------------------------------------------------------- depreciation totals
 
+def _totals(df: DataFrame) -> DataFrame:
+    """Totals in the history's exact types, whatever file or aggregate they came from."""
+    return df.select(
+        F.col("ax2_empresa").cast("string").alias("ax2_empresa"),
+        F.col("ax2_periodo").cast("date").alias("ax2_periodo"),
+        F.col("ax2_valor").cast("decimal(28,2)").alias("ax2_valor"),
+    )
+
+
 def seed_depreciation_history(wh: Warehouse, totals: DataFrame) -> DataFrame:
     """Overwrite the company-month totals history with its first load."""
-    return wh.replace(totals.select(*TOTALS_COLUMNS), *TOTALS_HISTORY)
+    return wh.replace(_totals(totals), *TOTALS_HISTORY)
 
 
 def depreciation_history(wh: Warehouse) -> DataFrame:
@@ -77,7 +88,7 @@ def append_depreciation_totals(wh: Warehouse, totals: DataFrame) -> None:
     Months compare by month and year, whatever day the history stored.
     """
     month = F.trunc("ax2_periodo", "month").alias("__month")
-    source = totals.select(*TOTALS_COLUMNS, month)
+    source = _totals(totals).select(*TOTALS_COLUMNS, month)
     target = wh.read(*TOTALS_HISTORY).select("ax2_empresa", month)
     inserted = new_rows(source, target, ["ax2_empresa", "__month"], max_broadcast_rows=MAX_BROADCAST_KEYS)
     wh.append(inserted.select(*TOTALS_COLUMNS), *TOTALS_HISTORY)
@@ -101,3 +112,23 @@ def append_project_links(wh: Warehouse, candidates: DataFrame) -> None:
     on every run.  Source repeats of a new link all go in.
     """
     wh.insert_missing(candidates.select(*LINK_COLUMNS), *LINK_HISTORY, keys=LINK_COLUMNS, null_safe=True)
+
+
+# ---------------------------------------------------------------- seed files
+
+DEPRECIATION_SEED_COLUMNS = ["ax2_empresa", "ax2_valor", "ax2_periodo"]
+PROJECT_SEED_HEADERS = ("Project", "WBS", "Nº AUC")
+
+
+def read_depreciation_seed(spark: SparkSession, path: str) -> DataFrame:
+    """Historical company-month totals: semicolon file, decimal comma, day-first dates."""
+    return read_locale_csv(spark, path, DEPRECIATION_SEED_COLUMNS, number_cols=["ax2_valor"],
+                           date_cols=["ax2_periodo"]).select(*TOTALS_COLUMNS)
+
+
+def read_project_seed(spark: SparkSession, path: str) -> DataFrame:
+    """Historical project links: strict semicolon file with Project, WBS and AUC number columns."""
+    schema = StructType([StructField(h, StringType()) for h in PROJECT_SEED_HEADERS])
+    raw = read_strict_csv(spark, path, schema)
+    return raw.select(F.col("Project").alias("project"), F.col("WBS").alias("wbs"),
+                      F.col("Nº AUC").alias("auc"))
