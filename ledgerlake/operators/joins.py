@@ -10,8 +10,10 @@ expects.  Two scale concerns are handled here:
   broadcast must be forced - distinct merge keys that a skewed source must
   not be shuffled by - ``broadcast_if_small`` first counts the rows against a
   bound and falls back to a shuffle join beyond it;
-* left rows whose key has a NULL part can never match, so they bypass the
-  join instead of piling up in the one shuffle partition NULL hashes to.
+* a hot key on the left side of a left join (NULL keys included) is split
+  across tasks by adaptive execution's skew-join handling; for a left side
+  that is a plain scan with many NULL keys, ``split_null_keys`` lets those
+  rows bypass the join altogether.
 """
 
 from __future__ import annotations
@@ -54,14 +56,15 @@ def match_on_keys(
     keys: KeyPairs,
     how: str = "left",
     null_safe: bool = False,
-    split_null_keys: bool = True,
+    split_null_keys: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on pairs of (left column, right column).
 
     The right key columns are dropped from the result; every other right
     column must not clash with a left column.  With ``null_safe`` NULL keys
-    equal each other.  For left joins that are not null-safe, left rows with a
-    NULL key part are unioned back unmatched instead of being shuffled.
+    equal each other.  With ``split_null_keys`` (left joins that are not
+    null-safe), left rows with a NULL key part are unioned back unmatched
+    instead of being shuffled; the left plan is then evaluated twice.
     """
     pairs = _pairs(keys)
     renamed = {rk: f"__key{i}" for i, (_, rk) in enumerate(pairs)}

@@ -58,18 +58,13 @@ def forward_fill(
     )
     filled = staged.withColumn("__fill", F.last(value, ignorenulls=True).over(within))
 
-    # One row per block: the block's last value, then the value carried into
-    # it from the nearest earlier block that has one.
-    blocks = staged.select(partition, "__block").distinct()
-    last_in_block = (
-        staged.where(F.col(value).isNotNull())
-        .groupBy(partition, "__block")
-        .agg(F.max_by(value, order).alias("__last"))
-    )
+    # One row per block (blocks without a value included): the block's last
+    # value, then the value carried into it from the nearest earlier block.
+    last_pair = F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    last_in_block = staged.groupBy(partition, "__block").agg(last_pair.getField("v").alias("__last"))
     before = Window.partitionBy(partition).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        blocks.join(last_in_block, [partition, "__block"], "left")
-        .select(partition, "__block", F.last("__last", ignorenulls=True).over(before).alias("__carry"))
+    carry = last_in_block.select(
+        partition, "__block", F.last("__last", ignorenulls=True).over(before).alias("__carry")
     )
     joined = filled.join(carry, [partition, "__block"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__fill"), F.col("__carry"))).drop(

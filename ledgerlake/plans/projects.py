@@ -193,24 +193,22 @@ def wbs_activity_rollup(structure: DataFrame, postings: DataFrame, rules: Projec
     """
     wbs = _wbs_rows(structure, rules).select("wbs_element", "company_code")
     own = postings.groupBy("company_code", F.col("object").alias("wbs_element")).agg(
-        F.max("posting_date").alias("own_last_posting"),
-        F.count(F.lit(1)).alias("__own_postings"),
-    )
-    known = own.join(wbs, ["company_code", "wbs_element"], "left_semi")
+        F.max("posting_date").alias("__last"),
+        F.count(F.lit(1)).alias("__postings"),
+    ).join(wbs, ["company_code", "wbs_element"], "left_semi")
     parts = F.split(F.col("wbs_element"), r"\.")
     prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
                            lambda i: F.array_join(F.slice(parts, 1, i), "."))
-    subtree = known.select("company_code", F.explode(prefixes).alias("wbs_element"),
-                           "own_last_posting", "__own_postings").groupBy("company_code", "wbs_element").agg(
-        F.max("own_last_posting").alias("subtree_last_posting"),
-        F.sum("__own_postings").alias("subtree_postings"),
+    exploded = own.select("company_code", "wbs_element", F.explode(prefixes).alias("__ancestor"),
+                          "__last", "__postings")
+    rolled = exploded.groupBy("company_code", F.col("__ancestor").alias("wbs_element")).agg(
+        F.max(F.when(F.col("__ancestor") == F.col("wbs_element"), F.col("__last"))).alias("own_last_posting"),
+        F.max("__last").alias("subtree_last_posting"),
+        F.sum("__postings").alias("subtree_postings"),
     )
-    return (
-        wbs.join(known.select("company_code", "wbs_element", "own_last_posting"),
-                 ["company_code", "wbs_element"], "left")
-        .join(subtree, ["company_code", "wbs_element"], "left")
-        .select("wbs_element", "company_code", "own_last_posting", "subtree_last_posting",
-                F.coalesce(F.col("subtree_postings"), F.lit(0)).cast("bigint").alias("subtree_postings"))
+    return wbs.join(rolled, ["company_code", "wbs_element"], "left").select(
+        "wbs_element", "company_code", "own_last_posting", "subtree_last_posting",
+        F.coalesce(F.col("subtree_postings"), F.lit(0)).cast("bigint").alias("subtree_postings"),
     )
 
 
