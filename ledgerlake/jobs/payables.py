@@ -160,3 +160,8 @@ def daily_payables_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     """Daily entry point: all payables loads and the six reports, with row counts."""
     wh = warehouse or Warehouse.for_session(spark)
     return runs.daily_payables_run(_x(spark, folder), wh, as_of, rules)
+
+
+def duplicate_workflow_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Workflow documents that repeat one invoice under another document id."""
+    return P.duplicate_workflow_invoices(_x(spark, folder).table("ap_workflow"))

@@ -222,12 +222,11 @@ def cost_centre_mismatch_flag(register: DataFrame, detail: DataFrame, rules: Ass
             .select(F.col("cocd").alias("company_code"), "asset", "cost_ctr").distinct())
     own_n = own.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n_own"))
     main_n = main.groupBy("company_code", "asset").agg(F.count(F.lit(1)).alias("__n_main"))
-    common = (
-        own.join(main.withColumnRenamed("cost_ctr", "__main_cc"),
-                 ["company_code", "asset"])
-        .where(F.col("cost_ctr").eqNullSafe(F.col("__main_cc")))
-        .groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n_common"))
-    )
+    # Null-safe equi-join on the cost centre itself: each distinct own centre
+    # meets at most one distinct main centre, so nothing is paired.
+    common = match_on_keys(own, main.withColumn("__shared", F.lit(True)),
+                           ["company_code", "asset", "cost_ctr"], how="inner", null_safe=True)
+    common = common.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n_common"))
     stats = (keys.join(own_n, KEY, "left").join(main_n, ["company_code", "asset"], "left")
              .join(common, KEY, "left").fillna(0, ["__n_own", "__n_main", "__n_common"]))
     comparable = F.col("__has_main") & (F.col("__n_own") > 0) & (F.col("__n_main") > 0)

@@ -266,3 +266,28 @@ def preview_line_items(line_items: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` line items in extract order."""
     cols = ["line_id", "ledger", "company_code", "document_no", "reference"]
     return first_rows(line_items.select(*cols), "line_id", n)
+
+
+def duplicate_workflow_invoices(workflow: DataFrame) -> DataFrame:
+    """Workflow documents that repeat one invoice under another document id.
+
+    An invoice is (company, reference with blanks trimmed and upper-cased,
+    vendor, gross amount); documents without a company, reference or vendor
+    are not comparable and are left out.  One row per document of an invoice
+    held by two or more documents, with the group size and the lowest
+    document id of the group (the one to keep).  Groups are counted with a
+    map-side-combined aggregate and joined back, so a large group never
+    lands in one task as raw rows.
+    """
+    keyed = workflow.select(
+        "document_id", "company_code", F.upper(F.trim(F.col("reference"))).alias("invoice_reference"),
+        "vendor", "gross_amount", "document_date",
+    ).where(F.col("company_code").isNotNull() & F.col("invoice_reference").isNotNull() & F.col("vendor").isNotNull())
+    key = ["company_code", "invoice_reference", "vendor", "gross_amount"]
+    groups = keyed.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("documents"), F.min("document_id").alias("first_document_id")
+    ).where(F.col("documents") > 1)
+    return keyed.join(groups, key).select(
+        "document_id", *key, "document_date", "documents", "first_document_id",
+        (F.col("document_id") != F.col("first_document_id")).alias("is_repeat"),
+    )

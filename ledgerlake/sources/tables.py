@@ -70,24 +70,29 @@ class Warehouse:
         df.createOrReplaceTempView(view or name)
         return df
 
+    @staticmethod
+    def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None):
+        if not partition_by:
+            return df.write.mode(mode)
+        # Rebalance by the partition columns: adaptive execution splits a hot
+        # partition value over several tasks and merges small ones, so each
+        # table partition gets a few well-sized files instead of one file per
+        # task and value.
+        balanced = df.hint("rebalance", *partition_by)
+        return balanced.write.mode(mode).partitionBy(*partition_by)
+
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: Sequence[str] | None = None) -> DataFrame:
         """Full refresh of data and schema; returns the table as written.
 
         A rerun after a failure simply replaces the table again.
         """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        self._writer(df, "overwrite", partition_by).parquet(self.path(layer, name))
         return self.read(layer, name).select(*df.columns)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        self._writer(df, "append", partition_by).parquet(self.path(layer, name))
 
     def insert_missing(
         self,
@@ -112,9 +117,8 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Replace exactly the partitions present in ``df``; others are untouched."""
         (
-            df.write.mode("overwrite")
+            self._writer(df, "overwrite", partition_by)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
             .parquet(self.path(layer, name))
         )
 
