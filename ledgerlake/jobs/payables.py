@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import PayablesRules
+from ledgerlake.operators.reshape import union_extracts
 from ledgerlake.plans import payables as P
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
@@ -57,8 +58,7 @@ def ingest_vendor_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_vendor_lists(spark: SparkSession, folder: str, rules: PayablesRules = DEFAULT) -> DataFrame:
     """Both vendor lists (critical services, carriers) as one set of rows."""
-    services, carriers = P.ingest_vendor_lists(_x(spark, folder).table("ap_vendor_lists"), rules)
-    return services.unionByName(carriers)
+    return union_extracts(P.ingest_vendor_lists(_x(spark, folder).table("ap_vendor_lists"), rules))
 
 
 def invoice_workflow_report(spark: SparkSession, folder: str, rules: PayablesRules = DEFAULT) -> DataFrame:

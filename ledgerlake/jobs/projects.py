@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import ProjectRules
 from ledgerlake.operators.aggregates import distinct_values as domain
+from ledgerlake.operators.aggregates import rows_per_period as period_rows
 from ledgerlake.plans import histories as H
 from ledgerlake.plans import projects as J
 from ledgerlake.plans import runs
@@ -58,7 +59,7 @@ def load_counts(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT,
 
 def rows_per_period(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Posting-history rows per fiscal year and period label."""
-    return J.rows_per_period(append_posting_periods(spark, folder, rules))
+    return period_rows(append_posting_periods(spark, folder, rules))
 
 
 def loaded_periods(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:

@@ -339,38 +339,38 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
     the run stamp, the register columns, the consolidated key, the detail
     columns, the species, the twelve flags and the capitalization year.
 
-    The main-asset comparisons use the main asset's distinct cost centres
-    (the row is "different" unless its own centre is among them) and the
-    main asset's largest remaining life.
+    ``detail`` is the bronze detail (canonical ids).  The main-asset
+    comparisons use the main asset's cost centres (the row is "different"
+    unless its own centre, NULL included, is among them) and the main
+    asset's largest remaining life.
     """
     main_sub = rules.main_subnumber
-    det = ingest_like_detail(detail)
     mains = register.where(F.col("subnumber") == main_sub)
     base = parent_exists(register, mains, ["company_code", "asset"], "__has_main")
 
-    own = det.select(
+    own = detail.select(
         F.col("cocd").alias("company_code"), "asset", F.col("sno").alias("subnumber"),
         "cost_ctr", "location", "plnt", "room", "depstart", "use_pct", "per", "eul", "elp", "arul", "arulp",
         F.lit(True).alias("__matched"),
     )
-    main_rows = det.where(F.col("sno") == main_sub).select(
+    main_rows = detail.where(F.col("sno") == main_sub).select(
         F.col("cocd").alias("company_code"), "asset", "cost_ctr", "arul"
     )
+    main_centres = main_rows.select("company_code", "asset", "cost_ctr").distinct().withColumn(
+        "__in_main", F.lit(True)
+    )
     rows = match_on_keys(base, own, KEY)
     rows = parent_attributes(rows, main_rows, ["company_code", "asset"], {
-        "__main_ccs": F.collect_set("cost_ctr"),
-        "__main_cc_null": F.max(F.col("cost_ctr").isNull().cast("int")),
+        "__main_rows": F.count(F.lit(1)),
         "__main_arul": F.max("arul"),
     })
+    rows = match_on_keys(rows, main_centres, ["company_code", "asset", "cost_ctr"], null_safe=True)
     rows = lookup(rows, species_classes(classes), ["type_name"])
 
-    own_in_main = F.when(
-        F.col("cost_ctr").isNull(), F.col("__main_cc_null") == 1
-    ).otherwise(F.array_contains(F.col("__main_ccs"), F.col("cost_ctr")))
     cc_flag = (
         F.when(~F.col("__has_main"), "Yes")
-        .when(F.col("__matched").isNull() | F.col("__main_ccs").isNull(), "Yes")
-        .when(own_in_main, "No")
+        .when(F.col("__matched").isNull() | F.col("__main_rows").isNull(), "Yes")
+        .when(F.col("__in_main"), "No")
         .otherwise("Yes")
     )
     return rows.select(
@@ -405,13 +405,6 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
     )
 
 
-def ingest_like_detail(detail: DataFrame) -> DataFrame:
-    """Detail rows as the audit reads them (bronze detail passes through unchanged)."""
-    if "cumacquisval_1" in detail.columns:
-        return ingest_asset_detail(detail)
-    return detail
-
-
 # ---------------------------------------------------------------- depreciation
 
 def depreciation_report(long: DataFrame, class_dim: DataFrame, rules: AssetRules = DEFAULT) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.config import PayablesRules
 from ledgerlake.functions import payables_rules as R
 from ledgerlake.functions.columns import age_days, as_integer, composite_key, parse_date_prefix, strip_text
+from ledgerlake.operators.aggregates import distinct_rows
 from ledgerlake.operators.joins import lookup, match_on_keys, match_where
 from ledgerlake.operators.reshape import filter_recent, first_rows
 from ledgerlake.operators.windows import keep_first
@@ -157,14 +158,14 @@ def freight_report(moves: DataFrame, workflow: DataFrame, as_of: dt.date = DEFAU
         recent, freight_docs, ["company_code", ("bill_of_lading", "reference")],
         F.col("dp_document_type") == rules.freight_document_type,
     )
-    return matched.select(
+    return distinct_rows(matched.select(
         composite_key("company_code", "bill_of_lading").alias("ref_key"),
         *FREIGHT_COLUMNS,
         age_days("posting_date", as_of).alias("sla"),
         R.freight_aging("document_date", as_of, rules).alias("aging"),
         R.receipt_status("document_id", "Não encontrado").alias("doc_id"),
         F.col("vendor_name").alias("transportadora"),
-    ).distinct()
+    ))
 
 
 def cockpit_report(cockpit: DataFrame, as_of: dt.date = DEFAULT.as_of,

@@ -71,12 +71,6 @@ def with_key_period(postings: DataFrame) -> DataFrame:
     )
 
 
-def rows_per_period(history: DataFrame) -> DataFrame:
-    return history.groupBy(period_label("fiscal_year", "period").alias("periodo")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def loaded_periods(history: DataFrame) -> DataFrame:
     """Distinct ``year-period`` labels in plain text order, numbered from 1.
 

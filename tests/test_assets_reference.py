@@ -44,3 +44,35 @@ def test_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = getattr(J, name)(spark, path)
     assert_same_rows(df, duck(path), reference_sql(name))
+
+
+FLAG_QUERIES = {
+    "with_negative_cost_value": "negative_cost_flag",
+    "cost_value_0": "zero_cost_flag",
+    "without_depreciation": "not_depreciating_flag",
+    "with_location": "location_flag",
+    "without_remaining_useful_life": "fully_depreciated_flag",
+    "sub_asset_without_asset": "orphan_sub_asset_flag",
+    "sub_in_different_cc": "cost_centre_mismatch_flag",
+    "wrong_class_deprec": "wrong_class_flag",
+    "class_excluded": "class_excluded_flag",
+    "with_inv_number": "inventory_number_flag",
+    "why_not_depreciation": "no_depreciation_reason",
+    "sub_asset_with_useful_life_maior_main_asset_useful_life": "outlives_parent_flag",
+    "year_of_capitalization": "capitalization_year",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_audit_report_agrees_with_each_flag(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    report = J.asset_audit_report(spark, path)
+    keys = ["company_code", "asset", "subnumber"]
+    for column, query in FLAG_QUERIES.items():
+        flag = getattr(J, query)(spark, path)
+        labels = {}
+        for r in flag.collect():
+            labels.setdefault(tuple(r[k] for k in keys), set()).add(r[flag.columns[-1]])
+        for r in report.select(*keys, column).distinct().collect():
+            key = tuple(r[k] for k in keys)
+            assert r[column] in labels.get(key, set()), (column, key, r[column], labels.get(key))
