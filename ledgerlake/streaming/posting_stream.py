@@ -7,8 +7,8 @@ Within a batch that holds several extract months, each new pair takes only
 the rows of its earliest extract month.
 
 Exactly-once: batch ``n`` writes its rows to the folder ``batch_id=n`` of the
-history (replacing that folder), and decides what is new against the
-folders of earlier batches only.  A batch replayed after a failure therefore
+history (replacing that folder, partitioned by fiscal year and period), and
+decides what is new against the folders of earlier batches only.  A batch replayed after a failure therefore
 rewrites the same rows instead of adding them twice.
 """
 
@@ -26,6 +26,9 @@ from ledgerlake.plans.projects import POSTING_COLUMNS, clean_postings
 
 DEFAULT = ProjectRules()
 PAIR = ["period", "fiscal_year"]
+# Each batch folder is partitioned by period, so the loaded periods of
+# earlier batches are read from partition values, not from posting rows.
+PARTITIONS = ["fiscal_year", "period"]
 MAX_BROADCAST_PAIRS = 1_000_000
 
 
@@ -49,7 +52,10 @@ def append_batch(batch: DataFrame, batch_id: int, history_path: str, rules: Proj
                                batch_id)
     if earlier is not None:
         cleaned = new_rows(cleaned, earlier, PAIR, max_broadcast_rows=MAX_BROADCAST_PAIRS)
-    cleaned.select(*POSTING_COLUMNS).write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
+    (
+        cleaned.select(*POSTING_COLUMNS).write.mode("overwrite").partitionBy(*PARTITIONS)
+        .parquet(f"{history_path}/batch_id={batch_id}")
+    )
 
 
 def start_posting_stream(spark: SparkSession, landing: str, schema: StructType, history_path: str,
