@@ -66,12 +66,16 @@ def orphan_sub_asset(has_main: ColumnOrName) -> Column:
 
 
 def cost_centre_mismatch(has_main: ColumnOrName, own_matched: ColumnOrName, main_matched: ColumnOrName,
-                         cost_centre: ColumnOrName, main_cost_centre: ColumnOrName) -> Column:
-    """Orphans and keys without detail on either side are Yes; equal centres No."""
+                         same_centre: ColumnOrName) -> Column:
+    """Orphans and keys without detail on either side are Yes; a shared cost centre is No.
+
+    ``same_centre`` says whether the asset's cost centre equals (NULL-safely)
+    a cost centre of its main asset.
+    """
     return (
         F.when(~F.coalesce(col(has_main), F.lit(False)), "Yes")
         .when(~F.coalesce(col(own_matched), F.lit(False)) | ~F.coalesce(col(main_matched), F.lit(False)), "Yes")
-        .when(col(cost_centre).eqNullSafe(col(main_cost_centre)), "No")
+        .when(F.coalesce(col(same_centre), F.lit(False)), "No")
         .otherwise("Yes")
     )
 

@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.aggregates import latest_activity
+
 # Largest dimension (in rows) that is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -188,4 +190,5 @@ def join_latest_activity(df: DataFrame, activity: DataFrame, keys: KeyPairs, dat
     combine, so one very active key costs one row after the partial
     aggregate.
     """
-    return parent_attributes(df, activity, keys, {name: F.max(date_col)})
+    right_keys = [rk for _, rk in _pairs(keys)]
+    return match_on_keys(df, latest_activity(activity, right_keys, date_col, name), keys)

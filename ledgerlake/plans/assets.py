@@ -22,7 +22,7 @@ from ledgerlake.functions import asset_rules as R
 from ledgerlake.functions.columns import as_identifier, composite_key, is_blank
 from ledgerlake.operators.aggregates import period_totals
 from ledgerlake.operators.joins import lookup, match_on_keys, match_on_prefix, parent_attributes, parent_exists
-from ledgerlake.operators.reshape import month_columns, unpivot_months
+from ledgerlake.operators.reshape import month_columns, rename_columns, unpivot_months
 
 DEFAULT = AssetRules()
 KEY = ["company_code", "asset", "subnumber"]
@@ -52,9 +52,7 @@ def ingest_asset_detail(detail: DataFrame) -> DataFrame:
     All extract columns are kept; the second column of each repeated money
     header (``*_1``) is renamed ``*1``.
     """
-    renamed = detail.withColumnsRenamed(
-        {c: c[:-2] + "1" for c in detail.columns if c.endswith("_1")}
-    )
+    renamed = rename_columns(detail, {c: c[:-2] + "1" for c in detail.columns if c.endswith("_1")})
     return renamed.withColumns({
         "asset": as_identifier("asset"),
         "sno": as_identifier("sno"),
@@ -367,12 +365,7 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
     rows = match_on_keys(rows, main_centres, ["company_code", "asset", "cost_ctr"], null_safe=True)
     rows = lookup(rows, species_classes(classes), ["type_name"])
 
-    cc_flag = (
-        F.when(~F.col("__has_main"), "Yes")
-        .when(F.col("__matched").isNull() | F.col("__main_rows").isNull(), "Yes")
-        .when(F.col("__in_main"), "No")
-        .otherwise("Yes")
-    )
+    cc_flag = R.cost_centre_mismatch("__has_main", "__matched", F.col("__main_rows").isNotNull(), "__in_main")
     return rows.select(
         F.lit(rules.at).alias("at1_update"),
         *REGISTER_COLUMNS,

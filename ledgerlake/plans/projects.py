@@ -18,7 +18,7 @@ from ledgerlake.functions import project_rules as R
 from ledgerlake.functions.columns import composite_key, normalized_header
 from ledgerlake.operators.aggregates import period_label
 from ledgerlake.operators.joins import join_latest_activity, match_on_keys
-from ledgerlake.operators.reshape import filter_prefix, split_tagged_records
+from ledgerlake.operators.reshape import filter_prefix, filter_value, require_values, split_tagged_records, stamp_run
 from ledgerlake.operators.windows import forward_fill
 
 DEFAULT = ProjectRules()
@@ -42,8 +42,8 @@ def _zero_filled(postings: DataFrame) -> DataFrame:
 
 def clean_postings(postings: DataFrame, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Monthly feed: zero-filled period, year and cost element, excluded element dropped, stamped."""
-    cleaned = _zero_filled(postings).where(F.col("cost_element") != rules.excluded_cost_element)
-    return cleaned.withColumn("aux_timestamp", F.lit(rules.at))
+    cleaned = filter_value(_zero_filled(postings), "cost_element", rules.excluded_cost_element, keep=False)
+    return stamp_run(cleaned, "aux_timestamp", rules.at)
 
 
 def monthly_feed(postings: DataFrame, rules: ProjectRules = DEFAULT) -> DataFrame:
@@ -58,8 +58,8 @@ def seed_postings(postings: DataFrame, rules: ProjectRules = DEFAULT) -> DataFra
     feeds only.
     """
     before = postings.where(F.col("extracted_at") < F.lit(rules.feed_start))
-    known = before.where(F.col("period").isNotNull() & F.col("fiscal_year").isNotNull())
-    return _zero_filled(known).withColumn("aux_timestamp", F.lit(rules.at))
+    known = require_values(before, ["period", "fiscal_year"])
+    return stamp_run(_zero_filled(known), "aux_timestamp", rules.at)
 
 
 def with_key_period(postings: DataFrame) -> DataFrame:

@@ -165,3 +165,10 @@ def test_labels_do_not_depend_on_partitioning(spark):
     one = sorted(r[0] for r in df.coalesce(1).select(PR.due_bucket("d")).collect())
     many = sorted(r[0] for r in df.repartition(7).select(PR.due_bucket("d")).collect())
     assert one == many
+
+
+def test_cost_centre_mismatch(spark):
+    rows = [(False, True, True, True), (True, None, True, None), (True, True, False, None), (True, True, True, True),
+            (True, True, True, False)]
+    got = values(spark, rows, "h boolean, o boolean, m boolean, s boolean", AR.cost_centre_mismatch("h", "o", "m", "s"))
+    assert got == ["Yes", "Yes", "Yes", "No", "Yes"]
