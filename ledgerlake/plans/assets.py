@@ -367,20 +367,15 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
 
     cc_flag = R.cost_centre_mismatch("__has_main", "__matched", F.col("__main_rows").isNotNull(), "__in_main")
     return rows.select(
-        F.lit(rules.at).alias("at1_update"),
+        F.lit(rules.at).alias("audited_at"),
         *REGISTER_COLUMNS,
-        composite_key("company_code", "asset", "subnumber").alias("at1_consolidado"),
-        F.col("cost_ctr").alias("at5_cost_ctr"),
-        F.col("location").alias("at1_location"),
-        F.col("plnt").alias("at1_plant"),
-        F.col("depstart").alias("at1_depstart"),
-        F.col("use_pct").alias("at1_use"),
-        F.col("per").alias("at1_per"),
-        F.col("eul").alias("at1_eul"),
-        F.col("elp").alias("at1_elp"),
-        F.col("arul").alias("at1_arul"),
-        F.col("arulp").alias("at1_arulp"),
-        F.col("type_name").alias("at1_especie"),
+        composite_key("company_code", "asset", "subnumber").alias("consolidated_key"),
+        F.col("cost_ctr").alias("cost_centre"),
+        "location",
+        F.col("plnt").alias("plant"),
+        F.col("depstart").alias("depreciation_start"),
+        "use_pct", "per", "eul", "elp", "arul", "arulp",
+        F.col("type_name").alias("species"),
         R.negative_cost("current_apc", "asset_description", rules).alias("with_negative_cost_value"),
         R.zero_cost("current_apc", "company_code", "asset_class", rules).alias("cost_value_0"),
         R.not_depreciating("depreciation_key", "location", rules).alias("without_depreciation"),

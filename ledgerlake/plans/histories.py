@@ -22,9 +22,9 @@ from ledgerlake.plans.projects import LINK_COLUMNS
 from ledgerlake.sources.files import read_locale_csv, read_strict_csv
 from ledgerlake.sources.tables import Warehouse
 
-POSTING_HISTORY = ("silver", "asset_posting_history")
-TOTALS_HISTORY = ("silver", "asset_total_depreciation")
-LINK_HISTORY = ("silver", "asset_project_links")
+POSTING_HISTORY = ("silver", "posting_history")
+TOTALS_HISTORY = ("silver", "depreciation_totals")
+LINK_HISTORY = ("silver", "project_links")
 POSTING_PARTITIONS = ["fiscal_year", "period"]
 
 # Distinct merge keys small enough to ship to every executor: periods and

@@ -40,28 +40,28 @@ def daily_payables_run(x: Extracts, wh: Warehouse, as_of: dt.date, rules: Payabl
         counts.append((step, written.count()))
         return written
 
-    materials = write("ingest_material_items", P.ingest_material_items(line_items), "bronze", "ap_daily_materials")
-    services = write("ingest_service_items", P.ingest_service_items(line_items), "bronze", "ap_daily_services")
+    materials = write("ingest_material_items", P.ingest_material_items(line_items), "bronze", "materials_items")
+    services = write("ingest_service_items", P.ingest_service_items(line_items), "bronze", "service_items")
     workflow = write("ingest_workflow_queue", P.ingest_workflow_queue(x.table("ap_workflow"), rules),
-                     "bronze", "ap_daily_workflow")
+                     "bronze", "workflow_queue")
     freight = write("ingest_freight_moves", P.ingest_freight_moves(x.table("ap_freight_moves")),
-                    "bronze", "ap_daily_freight")
+                    "bronze", "freight_moves")
     cockpit = write("ingest_cockpit_queue", P.ingest_cockpit_queue(x.table("ap_cockpit")),
-                    "bronze", "ap_daily_cockpit")
-    vendor_items = write("ingest_vendor_items", P.ingest_vendor_items(line_items), "bronze", "ap_daily_vendor_items")
+                    "bronze", "cockpit_queue")
+    vendor_items = write("ingest_vendor_items", P.ingest_vendor_items(line_items), "bronze", "vendor_items")
     service_list, carrier_list = P.ingest_vendor_lists(x.table("ap_vendor_lists"), rules)
-    service_list = wh.replace(service_list, "bronze", "ap_daily_service_vendors")
-    carrier_list = wh.replace(carrier_list, "bronze", "ap_daily_carriers")
+    service_list = wh.replace(service_list, "bronze", "critical_service_vendors")
+    carrier_list = wh.replace(carrier_list, "bronze", "carriers")
     counts.append(("ingest_vendor_lists", service_list.count() + carrier_list.count()))
 
-    write("invoice_workflow_report", P.invoice_workflow_report(workflow, rules), "gold", "ap_daily_workflow_report")
-    write("materials_report", P.materials_report(materials, workflow, as_of, rules), "gold", "ap_daily_materials_report")
+    write("invoice_workflow_report", P.invoice_workflow_report(workflow, rules), "gold", "workflow_report")
+    write("materials_report", P.materials_report(materials, workflow, as_of, rules), "gold", "materials_report")
     write("services_report", P.services_report(services, service_list, as_of, rules), "gold",
-          "ap_daily_services_report")
-    write("freight_report", P.freight_report(freight, workflow, as_of, rules), "gold", "ap_daily_freight_report")
-    write("cockpit_report", P.cockpit_report(cockpit, as_of, rules), "gold", "ap_daily_cockpit_report")
+          "services_report")
+    write("freight_report", P.freight_report(freight, workflow, as_of, rules), "gold", "freight_report")
+    write("cockpit_report", P.cockpit_report(cockpit, as_of, rules), "gold", "cockpit_report")
     write("vendor_items_report", P.vendor_items_report(vendor_items, carrier_list, rules), "gold",
-          "ap_daily_vendor_items_report")
+          "vendor_items_report")
     return counts_frame(wh, counts)
 
 
@@ -80,16 +80,16 @@ def monthly_assets_run(x: Extracts, wh: Warehouse, rules: AssetRules) -> DataFra
         return written
 
     register = write("ingest_asset_register", A.ingest_asset_register(x.table("fa_register")),
-                     "bronze", "rpa_asset_register")
-    detail = write("ingest_asset_detail", A.ingest_asset_detail(x.table("fa_detail")), "bronze", "rpa_asset_detail")
+                     "bronze", "asset_register")
+    detail = write("ingest_asset_detail", A.ingest_asset_detail(x.table("fa_detail")), "bronze", "asset_detail")
     long = write("depreciation_long", A.depreciation_long(x.table("fa_depreciation")),
-                 "bronze", "rpa_asset_depreciation")
+                 "bronze", "depreciation_long")
     classes = x.table("fa_classes")
-    class_dim = write("class_dimension", A.class_dimension(classes), "silver", "ax_deprec_classe")
-    write("account_dimension", A.account_dimension(classes), "silver", "ax_deprec_contas")
-    write("asset_audit_report", A.asset_audit_report(register, detail, classes, rules), "gold", "asset_monthly_base")
+    class_dim = write("class_dimension", A.class_dimension(classes), "silver", "class_dimension")
+    write("account_dimension", A.account_dimension(classes), "silver", "account_dimension")
+    write("asset_audit_report", A.asset_audit_report(register, detail, classes, rules), "gold", "asset_audit_report")
     write("depreciation_report", A.depreciation_report(long, class_dim, rules), "gold",
-          "asset_monthly_depreciation")
+          "depreciation_report")
     H.append_depreciation_totals(wh, A.depreciation_totals(long))
     counts.append(("append_depreciation_totals", H.depreciation_history(wh).count()))
     return counts_frame(wh, counts)
@@ -102,19 +102,19 @@ def monthly_projects_run(x: Extracts, wh: Warehouse, register: DataFrame, rules:
     register giving AUC book values.
     """
     counts: list[tuple[str, int]] = []
-    cleaned = wh.replace(J.clean_postings(x.table("pj_postings"), rules), "bronze", "rpa_asset_postings")
+    cleaned = wh.replace(J.clean_postings(x.table("pj_postings"), rules), "bronze", "project_postings")
     counts.append(("clean_postings", cleaned.count()))
     feed = cleaned.where(F.col("extracted_at") >= F.lit(rules.feed_start))
     H.append_posting_periods(wh, feed)
     history = H.posting_history(wh)
     counts.append(("append_posting_periods", history.count()))
-    links = wh.replace(J.settlement_links(x.table("pj_settlement_lines")), "silver", "asset_korlist")
+    links = wh.replace(J.settlement_links(x.table("pj_settlement_lines")), "silver", "settlement_links")
     counts.append(("settlement_links", links.count()))
     structure = x.table("pj_structure")
     H.append_project_links(wh, J.new_link_candidates(links, structure, rules))
     link_rows = H.link_history(wh)
     counts.append(("append_project_links", link_rows.count()))
     report = wh.replace(J.projects_report(link_rows, structure, register, history, rules.as_of, rules),
-                        "gold", "asset_monthly_projects")
+                        "gold", "projects_report")
     counts.append(("projects_report", report.count()))
     return counts_frame(wh, counts)
