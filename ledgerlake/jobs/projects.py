@@ -8,6 +8,7 @@ from ledgerlake.config import ProjectRules
 from ledgerlake.operators.aggregates import distinct_values as domain
 from ledgerlake.operators.aggregates import rows_per_period as period_rows
 from ledgerlake.plans import histories as H
+from ledgerlake.plans.assets import auc_without_settlement as unsettled
 from ledgerlake.plans import projects as J
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
@@ -117,3 +118,15 @@ def seed_project_history_from_file(spark: SparkSession, path: str, warehouse: Wa
                                    rules: ProjectRules = DEFAULT) -> DataFrame:
     """First load of the link history from the historical links file (run once, never monthly)."""
     return H.seed_project_history(warehouse, J.project_links_seed(H.read_project_seed(spark, path), rules))
+
+
+def ignored_late_postings(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Control total of the feed postings left out because their period was already loaded."""
+    postings = _t(spark, folder, "pj_postings")
+    return J.ignored_late_postings(J.seed_postings(postings, rules), J.monthly_feed(postings, rules))
+
+
+def auc_without_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets under construction that no settlement rule points to."""
+    links = J.settlement_links(_t(spark, folder, "pj_settlement_lines"))
+    return unsettled(_t(spark, folder, "fa_register"), links)

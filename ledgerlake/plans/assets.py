@@ -418,3 +418,16 @@ def depreciation_by_class_month(report: DataFrame) -> DataFrame:
 def depreciation_totals(long: DataFrame) -> DataFrame:
     """Company-month totals in the history's layout (exact decimal sums)."""
     return period_totals(long, "company_code", "period", "depreciation", tuple(HISTORY_COLUMNS))
+
+
+def auc_without_settlement(register: DataFrame, links: DataFrame, auc_classes: tuple[int, ...] = (107, 112, 122)) -> DataFrame:
+    """Assets under construction that no settlement rule points to.
+
+    Register keys of the AUC classes with no settlement link of the same
+    company and asset number: their costs have nowhere to settle.
+    """
+    aucs = register.where(F.col("asset_class").isin(*auc_classes)).select(
+        *KEY, "asset_class", "current_book_value"
+    ).distinct()
+    linked = links.select(F.col("cocd").alias("company_code"), F.col("auc").alias("asset")).distinct()
+    return aucs.join(linked, ["company_code", "asset"], "left_anti")

@@ -17,7 +17,7 @@ from ledgerlake.config import ProjectRules
 from ledgerlake.functions import project_rules as R
 from ledgerlake.functions.columns import composite_key, normalized_header
 from ledgerlake.operators.aggregates import period_label
-from ledgerlake.operators.joins import join_latest_activity, match_on_keys
+from ledgerlake.operators.joins import broadcast_if_small, join_latest_activity, match_on_keys
 from ledgerlake.operators.reshape import filter_prefix, filter_value, require_values, split_tagged_records, stamp_run
 from ledgerlake.operators.windows import forward_fill
 
@@ -212,3 +212,22 @@ def header_names(lines: DataFrame, prefix: str) -> DataFrame:
         F.explode(F.split(F.col("line"), "\t")).alias("raw_name")
     ).distinct()
     return headers.select("raw_name", normalized_header("raw_name", prefix).alias("normalized"))
+
+
+def ignored_late_postings(history_keys: DataFrame, feed: DataFrame, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Feed postings the insert-only merge leaves out, per fiscal period.
+
+    A feed row whose (period, fiscal_year) the history already holds is late
+    and is not loaded; this is the control total of what was left out: rows,
+    amount and the extract window they arrived in.  The loaded periods are
+    broadcast (after a count within the bound), so the feed is not shuffled
+    by period before the aggregate.
+    """
+    loaded = broadcast_if_small(history_keys.select("period", "fiscal_year").distinct(), max_broadcast_keys)
+    late = feed.join(loaded, ["period", "fiscal_year"], "left_semi")
+    return late.groupBy("fiscal_year", "period").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("value_in_obj_crcy").alias("amount"),
+        F.min("extracted_at").alias("first_extracted_at"),
+        F.max("extracted_at").alias("last_extracted_at"),
+    )
