@@ -25,6 +25,7 @@ from ledgerlake.sources.tables import Warehouse
 POSTING_HISTORY = ("silver", "posting_history")
 TOTALS_HISTORY = ("silver", "depreciation_totals")
 LINK_HISTORY = ("silver", "project_links")
+LOADED_PERIODS = ("silver", "posting_history_periods")
 POSTING_PARTITIONS = ["fiscal_year", "period"]
 
 # Distinct merge keys small enough to ship to every executor: periods and
@@ -34,24 +35,45 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 # ---------------------------------------------------------------- postings
 
+PERIOD_KEY = ["period", "fiscal_year"]
+
+
 def seed_posting_history(wh: Warehouse, seed_rows: DataFrame) -> DataFrame:
-    """Overwrite the posting history with its first load."""
-    return wh.replace(seed_rows.select(*POSTING_COLUMNS), *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
+    """Overwrite the posting history with its first load, and record its periods."""
+    history = wh.replace(seed_rows.select(*POSTING_COLUMNS), *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
+    wh.replace(history.select(*PERIOD_KEY).distinct(), *LOADED_PERIODS)
+    return history
 
 
 def posting_history(wh: Warehouse) -> DataFrame:
     return wh.read(*POSTING_HISTORY).select(*POSTING_COLUMNS)
 
 
+def loaded_period_keys(wh: Warehouse) -> DataFrame:
+    """The (period, fiscal_year) pairs whose load has completed."""
+    return wh.read(*LOADED_PERIODS).select(*PERIOD_KEY)
+
+
 def append_posting_periods(wh: Warehouse, feed: DataFrame) -> None:
-    """Append every feed row of a (period, fiscal_year) the history does not hold yet.
+    """Load every feed row of a (period, fiscal_year) the history does not hold yet.
 
     Company is not part of the key; late rows of a loaded period are ignored.
-    The distinct loaded periods are broadcast, so the feed is never shuffled
-    by period (a month may hold a large share of all rows).
+    The loaded periods come from a small control table that is written only
+    after the period's rows are committed, and new periods are written by
+    replacing their partitions.  A run that fails half-way through writing a
+    period therefore leaves it unrecorded, and the rerun rewrites it whole
+    instead of skipping it.  The distinct loaded periods are broadcast, so
+    the feed is never shuffled by period (a month may hold a large share of
+    all rows).
     """
-    wh.insert_missing(feed.select(*POSTING_COLUMNS), *POSTING_HISTORY, keys=["period", "fiscal_year"],
-                      partition_by=POSTING_PARTITIONS, max_broadcast_keys=MAX_BROADCAST_KEYS)
+    rows = feed.select(*POSTING_COLUMNS)
+    loaded = loaded_period_keys(wh)
+    new = new_rows(rows, loaded, PERIOD_KEY, max_broadcast_rows=MAX_BROADCAST_KEYS)
+    new_periods = new_rows(rows.select(*PERIOD_KEY).distinct(), loaded, PERIOD_KEY,
+                           max_broadcast_rows=MAX_BROADCAST_KEYS)
+    recorded = wh.replace(new_periods, "silver", "posting_periods_pending")
+    wh.overwrite_partitions(new, *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
+    wh.append(recorded, *LOADED_PERIODS)
 
 
 def repair_posting_period(wh: Warehouse, feed: DataFrame, period: int, fiscal_year: int) -> None:

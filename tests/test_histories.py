@@ -67,3 +67,18 @@ def test_link_merge_is_null_safe(spark):
     H.append_project_links(w, source)
     rows = sorted((r.wbs, r.project) for r in H.link_history(w).collect())
     assert rows == [("P.01", "P"), ("X.01", None)]
+
+
+def test_rerun_after_half_written_period_rewrites_it(spark):
+    w = wh(spark)
+    H.seed_posting_history(w, spark.createDataFrame([posting("1", 1, "ADN", 1, 2022)], POSTING))
+    feed = spark.createDataFrame([posting("2", 1, "BRP", 2, 2022), posting("2", 2, "BRP", 2, 2022),
+                                  posting("3", 1, "BRP", 3, 2022)], POSTING)
+    # A failed run that committed part of period 2 but never recorded it as loaded.
+    partial = spark.createDataFrame([posting("2", 1, "BRP", 2, 2022)], POSTING)
+    w.overwrite_partitions(partial, *H.POSTING_HISTORY, partition_by=H.POSTING_PARTITIONS)
+    H.append_posting_periods(w, feed)
+    rows = sorted((r.document_no, r.line_item, r.period) for r in H.posting_history(w).collect())
+    assert rows == [("1", 1, 1), ("2", 1, 2), ("2", 2, 2), ("3", 1, 3)]
+    H.append_posting_periods(w, feed)
+    assert H.posting_history(w).count() == 4
