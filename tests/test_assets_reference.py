@@ -35,6 +35,7 @@ QUERIES = [
     "asset_register_reconciliation",
     "depreciation_report",
     "depreciation_by_class_month",
+    "cost_centre_dimension",
 ]
 
 
