@@ -16,6 +16,7 @@ from ledgerlake.operators.reshape import union_extracts
 from ledgerlake.plans import payables as P
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
+from ledgerlake.sources.specs import read_extract
 from ledgerlake.sources.tables import Warehouse
 
 DEFAULT = PayablesRules()
@@ -165,3 +166,13 @@ def daily_payables_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
 def duplicate_workflow_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Workflow documents that repeat one invoice under another document id."""
     return P.duplicate_workflow_invoices(_x(spark, folder).table("ap_workflow"))
+
+
+def ingest_material_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Materials bronze rows from raw delimited extract files, first line per reference in file order."""
+    return P.ingest_material_files(read_extract(spark, path, P.MATERIALS_EXTRACT, position="position"))
+
+
+def ingest_freight_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Freight bronze rows from raw delimited extract files."""
+    return read_extract(spark, path, P.FREIGHT_EXTRACT)

@@ -20,6 +20,7 @@ from ledgerlake.operators.aggregates import distinct_rows
 from ledgerlake.operators.joins import lookup, match_on_keys, match_where
 from ledgerlake.operators.reshape import filter_recent, first_rows
 from ledgerlake.operators.windows import keep_first
+from ledgerlake.sources.specs import ExtractSpec, Field
 
 DEFAULT = PayablesRules()
 
@@ -292,3 +293,45 @@ def duplicate_workflow_invoices(workflow: DataFrame) -> DataFrame:
         "document_id", *key, "document_date", "documents", "first_document_id",
         (F.col("document_id") != F.col("first_document_id")).alias("is_repeat"),
     )
+
+
+# ---------------------------------------------------------------- raw extracts
+
+# Raw materials line-item extract: display headers, month-first date-times.
+MATERIALS_EXTRACT = ExtractSpec(
+    prefix="AP1_",
+    fields=(
+        Field("COMPANY_CODE", "company_code"),
+        Field("DOCUMENT_TYPE", "document_type"),
+        Field("DOCUMENT_DATE", "document_date", "date"),
+        Field("POSTING_DATE", "posting_date", "date"),
+        Field("VENDOR", "vendor"),
+        Field("NAME_1", "vendor_name"),
+        Field("REFERENCE", "reference"),
+        Field("TEXT", "item_text"),
+    ),
+)
+
+# Raw freight-movement extract: supplier and purchase order as integers, '*' and blanks as 0.
+FREIGHT_EXTRACT = ExtractSpec(
+    prefix="AP3_",
+    fields=(
+        Field("MATERIAL_DOC", "material_doc"),
+        Field("DOC_ITEM", "doc_item", "int"),
+        Field("COMPANY_CODE", "company_code"),
+        Field("BILL_OF_LADING", "bill_of_lading"),
+        Field("DOCUMENT_DATE", "document_date", "date"),
+        Field("POSTING_DATE", "posting_date", "date"),
+        Field("SUPPLIER", "supplier", "long0"),
+        Field("PURCHASE_ORDER", "purchase_order", "long0"),
+    ),
+)
+
+
+def ingest_material_files(extract: DataFrame) -> DataFrame:
+    """Materials bronze rows from a raw extract read with positions: first line per reference.
+
+    Extract order is (file name, position in file).
+    """
+    ordered = extract.withColumn("__order", F.struct("file_name", "position"))
+    return keep_first(ordered, ["reference"], "__order").drop("__order")
