@@ -19,21 +19,23 @@ def normalize_name(raw: str, prefix: str) -> str:
     return prefix + re.sub(r"[^A-Za-z0-9_]", "", raw.upper().replace(" ", "_"))
 
 
-def normalize_headers(df: DataFrame, prefix: str) -> DataFrame:
-    """Rename every column with ``normalize_name``.
-
-    Repeated results are numbered ``X``, ``X1``, ``X2`` in column order.
-    """
+def normalized_names(raw: Sequence[str], prefix: str) -> list[str]:
+    """``normalize_name`` for a header row; repeated results are numbered ``X``, ``X1``, ``X2``."""
     seen: dict[str, int] = {}
     names = []
-    for c in df.columns:
+    for c in raw:
         n = normalize_name(c, prefix)
         k = seen.get(n, 0)
         seen[n] = k + 1
         names.append(n if k == 0 else f"{n}{k}")
     if len(set(names)) != len(names):
         raise ValueError(f"header normalization produced clashing names: {names}")
-    return df.toDF(*names)
+    return names
+
+
+def normalize_headers(df: DataFrame, prefix: str) -> DataFrame:
+    """Rename every column with ``normalize_name``; repeats are numbered ``X``, ``X1``."""
+    return df.toDF(*normalized_names(df.columns, prefix))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from ledgerlake.jobs import payables as J
+from ledgerlake.sources.specs import ExtractSpec, Field, read_extract
 
 HEADER = "Company Code,Document Type,Document Date,Posting Date,Vendor,Name 1,Reference,Text"
 
@@ -55,3 +56,17 @@ def test_missing_column_is_reported(spark):
     d = write_files({"a.csv": ["Company Code,Vendor", "ADN,1"]})
     with pytest.raises(ValueError, match="lacks columns"):
         J.ingest_material_extract_files(spark, d)
+
+
+def test_repeated_headers_are_numbered_and_read_by_position(spark):
+    spec = ExtractSpec(prefix="AT5_", sep=";", fields=(
+        Field("COCD", "cocd"), Field("ASSET", "asset", "id"), Field("SNO", "sno", "id0"),
+        Field("CUMACQVAL", "cumacquisval", "money"), Field("CUMACQVAL1", "cumacquisval1", "money"),
+        Field("CURRBKVAL", "book_value", "money"),
+    ))
+    d = write_files({"z.txt": ["CoCd;Asset;SNo.;CumAcqVal;CumAcqVal;Curr.bk.val.",
+                               "ADN;0001070001.0;;10.50;-2.00;8.5", "BRP;AB-1;1.0;0;0;"]})
+    rows = sorted(tuple(r) for r in read_extract(spark, d, spec).collect())
+    assert [(r[0], r[1], r[2], str(r[3]), str(r[4])) for r in rows] == [
+        ("ADN", "1070001", "0", "10.50", "-2.00"), ("BRP", "AB-1", "1", "0.00", "0.00")]
+    assert rows[1][5] is None
