@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlake.operators.joins import new_rows
 from ledgerlake.plans.assets import HISTORY_COLUMNS as TOTALS_COLUMNS
 from ledgerlake.plans.projects import HISTORY_COLUMNS as POSTING_COLUMNS
+from ledgerlake.plans.projects import HISTORY_SCHEMA as POSTING_SCHEMA
 from ledgerlake.plans.projects import LINK_COLUMNS
 from ledgerlake.sources.files import read_locale_csv, read_strict_csv
 from ledgerlake.sources.tables import Warehouse
@@ -40,13 +41,14 @@ PERIOD_KEY = ["period", "fiscal_year"]
 
 def seed_posting_history(wh: Warehouse, seed_rows: DataFrame) -> DataFrame:
     """Overwrite the posting history with its first load, and record its periods."""
-    history = wh.replace(seed_rows.select(*POSTING_COLUMNS), *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
+    rows = seed_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTING_SCHEMA.fields])
+    history = wh.replace(rows, *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
     wh.replace(history.select(*PERIOD_KEY).distinct(), *LOADED_PERIODS)
     return history
 
 
 def posting_history(wh: Warehouse) -> DataFrame:
-    return wh.read(*POSTING_HISTORY).select(*POSTING_COLUMNS)
+    return wh.read(*POSTING_HISTORY, schema=POSTING_SCHEMA).select(*POSTING_COLUMNS)
 
 
 def loaded_period_keys(wh: Warehouse) -> DataFrame:

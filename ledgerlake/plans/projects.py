@@ -12,6 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampType,
+)
 
 from ledgerlake.config import ProjectRules
 from ledgerlake.functions import project_rules as R
@@ -26,6 +29,14 @@ DEFAULT = ProjectRules()
 POSTING_COLUMNS = ["document_no", "line_item", "company_code", "object", "cost_element", "posting_date",
                    "period", "fiscal_year", "value_in_obj_crcy", "extracted_at"]
 HISTORY_COLUMNS = POSTING_COLUMNS + ["aux_timestamp"]
+HISTORY_SCHEMA = StructType([
+    StructField("document_no", StringType()), StructField("line_item", IntegerType()),
+    StructField("company_code", StringType()), StructField("object", StringType()),
+    StructField("cost_element", StringType()), StructField("posting_date", DateType()),
+    StructField("period", IntegerType()), StructField("fiscal_year", IntegerType()),
+    StructField("value_in_obj_crcy", DecimalType(18, 2)), StructField("extracted_at", TimestampType()),
+    StructField("aux_timestamp", TimestampType()),
+])
 LINK_COLUMNS = ["cocd", "project", "wbs", "auc"]
 HEADER_LINE = 5
 

@@ -59,6 +59,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table by layer and name; with ``schema`` an empty partitioned table reads as empty."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -88,7 +89,7 @@ class Warehouse:
         A rerun after a failure simply replaces the table again.
         """
         self._writer(df, "overwrite", partition_by).parquet(self.path(layer, name))
-        return self.read(layer, name).select(*df.columns)
+        return self.read(layer, name, schema=df.schema).select(*df.columns)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] | None = None) -> None:
@@ -110,7 +111,7 @@ class Warehouse:
         row goes in, duplicates included.  Rerunning with the same source
         inserts nothing.
         """
-        target = self.read(layer, name).select(*source.columns)
+        target = self.read(layer, name, schema=source.schema).select(*source.columns)
         inserted = new_rows(source, target, keys, null_safe=null_safe, max_broadcast_rows=max_broadcast_keys)
         self.append(inserted, layer, name, partition_by)
 

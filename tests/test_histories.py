@@ -82,3 +82,11 @@ def test_rerun_after_half_written_period_rewrites_it(spark):
     assert rows == [("1", 1, 1), ("2", 1, 2), ("2", 2, 2), ("3", 1, 3)]
     H.append_posting_periods(w, feed)
     assert H.posting_history(w).count() == 4
+
+
+def test_empty_seed_then_merge(spark):
+    w = wh(spark)
+    H.seed_posting_history(w, spark.createDataFrame([], POSTING))
+    assert H.posting_history(w).count() == 0
+    H.append_posting_periods(w, spark.createDataFrame([posting("9", 1, "ADN", 4, 2023)], POSTING))
+    assert [r.document_no for r in H.posting_history(w).collect()] == ["9"]
