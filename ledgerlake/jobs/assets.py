@@ -9,6 +9,7 @@ from ledgerlake.plans import assets as A
 from ledgerlake.plans import histories as H
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
+from ledgerlake.sources.specs import read_extract
 from ledgerlake.sources.tables import Warehouse
 
 DEFAULT = AssetRules()
@@ -165,3 +166,13 @@ def append_depreciation_totals(spark: SparkSession, folder: str, warehouse: Ware
 def seed_depreciation_history_from_file(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
     """First load of the totals history from the historical totals file (run once, never monthly)."""
     return H.seed_depreciation_history(warehouse, H.read_depreciation_seed(spark, path))
+
+
+def ingest_asset_register_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Register bronze rows from raw delimited extract files."""
+    return A.ingest_asset_register(read_extract(spark, path, A.REGISTER_EXTRACT))
+
+
+def ingest_asset_detail_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Detail bronze rows from raw delimited extract files (repeated money headers numbered)."""
+    return A.ingest_asset_detail(read_extract(spark, path, A.DETAIL_EXTRACT)).select(*A.DETAIL_COLUMNS)

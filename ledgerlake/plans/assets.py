@@ -23,6 +23,7 @@ from ledgerlake.functions.columns import as_identifier, composite_key, is_blank
 from ledgerlake.operators.aggregates import period_totals
 from ledgerlake.operators.joins import lookup, match_on_keys, match_on_prefix, parent_attributes, parent_exists
 from ledgerlake.operators.reshape import month_columns, rename_columns, unpivot_months
+from ledgerlake.sources.specs import ExtractSpec, Field
 
 DEFAULT = AssetRules()
 KEY = ["company_code", "asset", "subnumber"]
@@ -431,3 +432,53 @@ def auc_without_settlement(register: DataFrame, links: DataFrame, auc_classes: t
     ).distinct()
     linked = links.select(F.col("cocd").alias("company_code"), F.col("auc").alias("asset")).distinct()
     return aucs.join(linked, ["company_code", "asset"], "left_anti")
+
+
+# ---------------------------------------------------------------- raw extracts
+
+# Raw asset register extract: ids canonical (missing as 0), money as decimal.
+REGISTER_EXTRACT = ExtractSpec(
+    prefix="AT1_",
+    fields=(
+        Field("COMPANY_CODE", "company_code"),
+        Field("ASSET", "asset", "id0"),
+        Field("SUBNUMBER", "subnumber", "id0"),
+        Field("ASSET_CLASS", "asset_class", "int"),
+        Field("ASSET_DESCRIPTION", "asset_description"),
+        Field("CAPITALIZED_ON", "capitalized_on"),
+        Field("CURRENT_APC", "current_apc", "money"),
+        Field("CURRBKVAL", "current_book_value", "money"),
+        Field("INVENTORY_NUMBER", "inventory_number"),
+        Field("TYPE_NAME", "type_name"),
+        Field("DEPRECIATION_KEY", "depreciation_key"),
+    ),
+)
+
+# Raw asset detail extract: each money header appears twice (two valuation
+# columns); the second is numbered 1 by header normalization.
+DETAIL_EXTRACT = ExtractSpec(
+    prefix="AT5_",
+    date_format="dd.MM.yyyy",
+    fields=(
+        Field("COCD", "cocd"),
+        Field("ASSET", "asset", "id"),
+        Field("SNO", "sno", "id"),
+        Field("COST_CTR", "cost_ctr"),
+        Field("LOCATION", "location"),
+        Field("PLNT", "plnt"),
+        Field("ROOM", "room"),
+        Field("DEPSTART", "depstart", "date"),
+        Field("USE", "use_pct", "long"),
+        Field("PER", "per", "long"),
+        Field("EUL", "eul", "long"),
+        Field("ELP", "elp", "long"),
+        Field("ARUL", "arul", "long"),
+        Field("ARULP", "arulp", "long"),
+        Field("CUMACQVAL", "cumacquisval", "money"),
+        Field("CUMACQVAL1", "cumacquisval1", "money"),
+        Field("DEPFY", "depfys", "money"),
+        Field("DEPFY1", "depfys1", "money"),
+        Field("BKVALFY", "bkval_fys", "money"),
+        Field("BKVALFY1", "bkval_fys1", "money"),
+    ),
+)

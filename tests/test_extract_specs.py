@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from ledgerlake.jobs import assets
 from ledgerlake.jobs import payables as J
 from ledgerlake.sources.specs import ExtractSpec, Field, read_extract
 
@@ -70,3 +71,24 @@ def test_repeated_headers_are_numbered_and_read_by_position(spark):
     assert [(r[0], r[1], r[2], str(r[3]), str(r[4])) for r in rows] == [
         ("ADN", "1070001", "0", "10.50", "-2.00"), ("BRP", "AB-1", "1", "0.00", "0.00")]
     assert rows[1][5] is None
+
+
+def test_asset_register_and_detail_extracts(spark):
+    reg = write_files({"reg.csv": [
+        "Company Code,Asset,Subnumber,Asset Class,Asset description,Capitalized on,Current APC,Curr.bk.val.,"
+        "Inventory number,Type name,Depreciation key",
+        "ADN,0001070001.0,,107,OBRA,,-1.50,0,,,0000",
+        "BRP,3130001,1.0,313,MOTOR,01/02/2020,10,2.25,INV-1,Motor,0001",
+    ]})
+    rows = sorted(tuple(r)[:8] for r in assets.ingest_asset_register_extract_files(spark, reg).collect())
+    assert [(r[0], r[1], r[2], r[3], str(r[6])) for r in rows] == [
+        ("ADN", "1070001", "0", 107, "-1.50"), ("BRP", "3130001", "1", 313, "10.00")]
+    det = write_files({"det.csv": [
+        "CoCd,Asset,SNo.,Cost Ctr,Location,Plnt,Room,DepStart,Use,Per,EUL,ELP,ARUL,ARULP,"
+        "CumAcqVal,CumAcqVal,DepFY,DepFY,BkValFY,BkValFY",
+        "ADN,1070001,0,CC1,  ,P1,,31.01.2020,100,1,10,2,8,80,100.00,90.00,-10.00,-9.00,90.00,81.00",
+    ]})
+    d = assets.ingest_asset_detail_extract_files(spark, det).first()
+    assert (d.cocd, d.asset, d.sno, d.location, d.plnt, d.depstart, d.eul, d.arul) == (
+        "ADN", "1070001", "0", None, "P1", dt.date(2020, 1, 31), 10, 8)
+    assert (str(d.cumacquisval), str(d.cumacquisval1), str(d.bkval_fys1)) == ("100.00", "90.00", "81.00")
