@@ -176,3 +176,23 @@ def ingest_material_extract_files(spark: SparkSession, path: str) -> DataFrame:
 def ingest_freight_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Freight bronze rows from raw delimited extract files."""
     return read_extract(spark, path, P.FREIGHT_EXTRACT)
+
+
+def ingest_service_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Services bronze rows from raw delimited extract files."""
+    return read_extract(spark, path, P.SERVICES_EXTRACT)
+
+
+def ingest_workflow_extract_files(spark: SparkSession, path: str, rules: PayablesRules = DEFAULT) -> DataFrame:
+    """Workflow bronze rows from raw delimited extract files, country prefix removed."""
+    return P.ingest_workflow_queue(read_extract(spark, path, P.WORKFLOW_EXTRACT), rules)
+
+
+def ingest_cockpit_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Cockpit bronze rows from raw delimited extract files."""
+    return read_extract(spark, path, P.COCKPIT_EXTRACT)
+
+
+def ingest_vendor_item_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Vendor-item bronze rows from raw delimited extract files."""
+    return read_extract(spark, path, P.VENDOR_ITEMS_EXTRACT)

@@ -335,3 +335,59 @@ def ingest_material_files(extract: DataFrame) -> DataFrame:
     """
     ordered = extract.withColumn("__order", F.struct("file_name", "position"))
     return keep_first(ordered, ["reference"], "__order").drop("__order")
+
+# Raw services line-item extract.
+SERVICES_EXTRACT = ExtractSpec(
+    prefix="AP2_",
+    fields=(
+        Field("COMPANY_CODE", "company_code"),
+        Field("VENDOR", "vendor"),
+        Field("POSTING_DATE", "posting_date", "date"),
+        Field("VALUE_DATE", "value_date", "date"),
+        Field("TEXT", "item_text"),
+        Field("SENT_SHEET", "sent_sheet"),
+    ),
+)
+
+# Raw invoice workflow extract; the country prefix is removed by the load.
+WORKFLOW_EXTRACT = ExtractSpec(
+    prefix="AP4_",
+    fields=(
+        Field("DOCUMENT_ID", "document_id", "long"),
+        Field("COMPANY_CODE", "company_code"),
+        Field("REFERENCE", "reference"),
+        Field("DOCUMENT_DATE", "document_date", "date"),
+        Field("POSTING_DATE", "posting_date", "date"),
+        Field("PURCHASING_DOCUMENT", "purchasing_document"),
+        Field("DAYS_TO_DUE", "days_to_due", "int"),
+        Field("EXCEPTION_REASON", "exception_reason"),
+        Field("DP_DOCUMENT_TYPE", "dp_document_type"),
+        Field("VENDOR_NAME", "vendor_name"),
+    ),
+)
+
+# Raw capture-cockpit extract; the transfer date stays text.
+COCKPIT_EXTRACT = ExtractSpec(
+    prefix="AP5_",
+    fields=(
+        Field("COCKPIT_ID", "cockpit_id", "long"),
+        Field("COMPANY_CODE", "company_code"),
+        Field("REFERENCE", "reference"),
+        Field("VENDOR", "vendor"),
+        Field("QUEUE_STATUS", "queue_status"),
+        Field("DATE_TRANSFERED", "date_transferred"),
+    ),
+)
+
+# Raw vendor line-item extract.
+VENDOR_ITEMS_EXTRACT = ExtractSpec(
+    prefix="AP6_",
+    fields=(
+        Field("LINE_ID", "line_id", "long"),
+        Field("COMPANY_CODE", "company_code"),
+        Field("VENDOR", "vendor"),
+        Field("DOCUMENT_TYPE", "document_type"),
+        Field("NET_DUE_DATE", "net_due_date", "date"),
+        Field("AMOUNT", "amount", "money"),
+    ),
+)

@@ -92,3 +92,16 @@ def test_asset_register_and_detail_extracts(spark):
     assert (d.cocd, d.asset, d.sno, d.location, d.plnt, d.depstart, d.eul, d.arul) == (
         "ADN", "1070001", "0", None, "P1", dt.date(2020, 1, 31), 10, 8)
     assert (str(d.cumacquisval), str(d.cumacquisval1), str(d.bkval_fys1)) == ("100.00", "90.00", "81.00")
+
+
+def test_workflow_extract_strips_country_prefix(spark):
+    # Made-up workflow rows.
+    d = write_files({"w.csv": [
+        "Document ID,Company Code,Reference,Document Date,Posting Date,Purchasing Document,Days to Due,"
+        "Exception Reason,DP Document Type,Vendor Name",
+        "10,ADN,NF1,1/5/2023 00:00:00,1/6/2023 00:00:00,4500,-3,Brazil - Brazil - SES not approved,ZBR_MAT,V",
+        "11,ADN,NF2,1/5/2023 00:00:00,1/6/2023 00:00:00,,,Brazil - ,ZBR_FREIGT,",
+    ]})
+    rows = sorted((r.document_id, r.days_to_due, r.exception_reason) for r in
+                  J.ingest_workflow_extract_files(spark, d).collect())
+    assert rows == [(10, -3, "SES not approved"), (11, None, "")]
