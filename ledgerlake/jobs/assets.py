@@ -9,7 +9,8 @@ from ledgerlake.plans import assets as A
 from ledgerlake.plans import histories as H
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
-from ledgerlake.sources.specs import read_extract
+from ledgerlake.operators.reshape import normalized_names
+from ledgerlake.sources.specs import header_names, read_extract
 from ledgerlake.sources.tables import Warehouse
 
 DEFAULT = AssetRules()
@@ -176,3 +177,9 @@ def ingest_asset_register_extract_files(spark: SparkSession, path: str) -> DataF
 def ingest_asset_detail_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Detail bronze rows from raw delimited extract files (repeated money headers numbered)."""
     return A.ingest_asset_detail(read_extract(spark, path, A.DETAIL_EXTRACT)).select(*A.DETAIL_COLUMNS)
+
+
+def depreciation_long_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Planned depreciation, one row per asset row and month, from raw wide extract files."""
+    names = normalized_names(header_names(spark, path, A.DEPRECIATION_EXTRACT.sep), A.DEPRECIATION_EXTRACT.prefix)
+    return A.depreciation_long(read_extract(spark, path, A.depreciation_extract_spec(names)))

@@ -14,6 +14,9 @@ detail rows therefore costs no more than one with two.
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -482,3 +485,27 @@ DETAIL_EXTRACT = ExtractSpec(
         Field("BKVALFY1", "bkval_fys1", "money"),
     ),
 )
+
+# Raw planned-depreciation extract: id columns; the month columns (DEP_MMYY)
+# are found in the header and added per file layout.
+DEPRECIATION_EXTRACT = ExtractSpec(
+    prefix="AT13_",
+    date_format="dd.MM.yyyy",
+    fields=(
+        Field("COMPANY_CODE", "company_code"),
+        Field("COST_CENTER", "cost_center"),
+        Field("ASSET", "asset"),
+        Field("SUBNUMBER", "subnumber"),
+        Field("ASSET_DESCRIPTION", "asset_description"),
+        Field("DEPRECIATION_CALCULATION_START_DATE", "depreciation_calculation_start_date", "date"),
+    ),
+)
+
+
+def depreciation_extract_spec(normalized: list[str]) -> ExtractSpec:
+    """The depreciation spec for one file layout: its id fields plus every DEP_MMYY month column."""
+    prefix = DEPRECIATION_EXTRACT.prefix
+    months = [n[len(prefix):] for n in normalized if re.fullmatch(prefix + r"DEP_\d{4}", n)]
+    return replace(DEPRECIATION_EXTRACT, fields=DEPRECIATION_EXTRACT.fields + tuple(
+        Field(m, m.lower(), "money") for m in months
+    ))

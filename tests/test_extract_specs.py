@@ -105,3 +105,15 @@ def test_workflow_extract_strips_country_prefix(spark):
     rows = sorted((r.document_id, r.days_to_due, r.exception_reason) for r in
                   J.ingest_workflow_extract_files(spark, d).collect())
     assert rows == [(10, -3, "SES not approved"), (11, None, "")]
+
+
+def test_wide_depreciation_extract_months_from_header(spark):
+    d = write_files({"dep.csv": [
+        "Company Code,Cost Center,Asset,Subnumber,Asset description,Depreciation calculation start date,"
+        "Dep 0123,Dep 0223,Dep 1223",
+        "ADN,CC1,0003000001,,Truck,01.01.2022,-1.000,,-2.5",
+    ]})
+    rows = sorted((r.period, r.asset, r.subnumber, None if r.depreciation is None else str(r.depreciation))
+                  for r in assets.depreciation_long_extract_files(spark, d).collect())
+    assert rows == [(dt.date(2023, 1, 1), "3000001", "0", "-1.00"), (dt.date(2023, 2, 1), "3000001", "0", None),
+                    (dt.date(2023, 12, 1), "3000001", "0", "-2.50")]
