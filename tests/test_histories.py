@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
 
+from ledgerlake.jobs import assets as asset_jobs
+from ledgerlake.jobs import projects as project_jobs
 from ledgerlake.plans import histories as H
 from ledgerlake.sources.tables import Warehouse
 
@@ -90,3 +93,20 @@ def test_empty_seed_then_merge(spark):
     assert H.posting_history(w).count() == 0
     H.append_posting_periods(w, spark.createDataFrame([posting("9", 1, "ADN", 4, 2023)], POSTING))
     assert [r.document_no for r in H.posting_history(w).collect()] == ["9"]
+
+
+def test_seed_files_load(spark):
+    d = tempfile.mkdtemp(prefix="ledgerlake-seed-")
+    with open(os.path.join(d, "totals.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ax2_empresa;ax2_valor;ax2_periodo\nADN;-1.234,56;31/01/2022\nBRP;0,50;28/02/2022\n")
+    links_dir = os.path.join(d, "links")
+    os.makedirs(links_dir)
+    with open(os.path.join(links_dir, "links.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Project;WBS;Nº AUC\nHA-0000001;HA-0000001.01;1070001\nPM-2;PM-2.01;1070002\n")
+    w = wh(spark)
+    totals = asset_jobs.seed_depreciation_history_from_file(spark, os.path.join(d, "totals.csv"), w)
+    assert sorted((r.ax2_empresa, str(r.ax2_valor), r.ax2_periodo) for r in totals.collect()) == [
+        ("ADN", "-1234.56", dt.date(2022, 1, 31)), ("BRP", "0.50", dt.date(2022, 2, 28))]
+    links = project_jobs.seed_project_history_from_file(spark, links_dir, w)
+    assert sorted(tuple(r) for r in links.collect()) == [
+        ("ADN", "HA-0000001", "HA-0000001.01", "1070001"), ("PAM", "PM-2", "PM-2.01", "1070002")]
