@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.llm.decontamination import benchmark_overlaps
+from ledgerlake.llm.language_filters import detect_language, fold, learn_filters
+from ledgerlake.llm.line_runs import drop_repeated_lines
 from ledgerlake.llm.packing import pack_sequences
+from ledgerlake.llm.secret_formats import KINDS, find_secrets, learn_formats
+from ledgerlake.llm.toxicity import learn_tagger, tag_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +23,49 @@ def _word_vocabulary() -> str:
     return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of them, by id, is never learned from."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 5) == 0
+    tagger = learn_tagger(docs.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet"))
+    return tag_toxicity(docs, tagger).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all documents that an earlier document has, dropped; the rest as a digest."""
+    return drop_repeated_lines(_documents(spark, folder)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with benchmark items."""
+    return benchmark_overlaps(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, a digest of the known ones, and all spans."""
+    docs = _documents(spark, folder)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["known"])
+    return find_secrets(docs, learn_formats(docs)).select(
+        "doc_id", *(number(k) for k in KINDS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_sequences(_documents(spark, folder), _word_vocabulary())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents; a quarter of them, by id, is never learned from."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 4) == 2
+    return detect_language(docs, learn_filters(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -19,6 +19,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Lower case, and a space for everything in ASCII but letters and digits.
+LETTERS = np.where((np.arange(256) >= 128) | np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(65, 91)]), LOWER, 32).astype(np.uint8)
 
 #: Odd multipliers of the polynomial hashes (of bytes in a word, of words in a window).
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -54,9 +56,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` turns A-Z into a-z in ``data``."""
+def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """The words of every text, after each byte is replaced as ``table`` has it (``LOWER``, ``LETTERS``)."""
     data, offsets = text_bytes(texts)
+    if table is not None:
+        data = table[data]
     inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -67,7 +71,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(begins)
-    return Words(LOWER[data] if lower else data, offsets, starts, np.flatnonzero(stops) + 1,
+    return Words(data, offsets, starts, np.flatnonzero(stops) + 1,
                  np.searchsorted(starts, offsets))
 
 
