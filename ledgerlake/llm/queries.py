@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import benchmark_overlaps
+from ledgerlake.llm.jaccard_join import near_copies
 from ledgerlake.llm.language_filters import detect_language, fold, learn_filters
 from ledgerlake.llm.line_runs import drop_repeated_lines
 from ledgerlake.llm.packing import pack_sequences
+from ledgerlake.llm.repeated_passages import remove_repeated_passages
 from ledgerlake.llm.secret_formats import KINDS, find_secrets, learn_formats
 from ledgerlake.llm.toxicity import learn_tagger, tag_toxicity
+from ledgerlake.llm.winnowing import fingerprint_text, likeness, with_fingerprint, with_next_document
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +46,25 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_overlaps(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they tell an edited copy from another document.
+
+    The edited copy has its last quarter replaced by the beginning of the next document.
+    """
+    docs = with_next_document(_documents(spark, folder)).withColumn("n_chars", F.char_length("text"))
+    quarter = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next_text", quarter))
+    docs = with_fingerprint(docs.withColumn("edited", edited), "edited", "edited_kept")
+    return docs.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprint_text("kept").alias("fingerprint"), fingerprint_text("edited_kept").alias("edited_fingerprint"),
+                       likeness("kept", "edited_kept").alias("near_edited"), likeness("kept", "next_kept").alias("near_next"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by near copies."""
+    return near_copies(_documents(spark, folder))
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents: counts by kind, a digest of the known ones, and all spans."""
     docs = _documents(spark, folder)
@@ -63,6 +85,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_sequences(_documents(spark, folder), _word_vocabulary())
 
 
+def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 35 words that stand in several places, removed; the rest as a digest."""
+    return remove_repeated_passages(_documents(spark, folder), 35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of all documents; a quarter of them, by id, is never learned from."""
     docs = _documents(spark, folder)

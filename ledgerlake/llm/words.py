@@ -150,3 +150,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20)
         for low, high in zip(cuts, cuts[1:], strict=False):
             if high > low:
                 yield batch.slice(low, high - low)
+
+
+def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on, for long windows; those that leave their text are not meant."""
+    n = max(0, len(hashes) - size + 1)
+    up = powers(WORD_BASE, len(hashes) + 1)
+    down = powers(pow(WORD_BASE, -1, 2**64), len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    return mix((sums[size: size + n] - sums[:n]) * down[:n])
