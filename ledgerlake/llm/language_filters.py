@@ -164,3 +164,22 @@ def detect_language(docs: DataFrame, filters: LanguageFilters, keep: tuple[str,
 def fold(column: str, folds: int) -> Column:
     """The fold of a row, from the CRC-32 of a column's text; null counts as empty."""
     return (F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds).cast("int")
+
+
+#: A text of this many n-grams that fits every language worse than this is in none of them.
+JUDGED_GRAMS, LEAST_FIT = 100, 0.2
+
+
+def drop_undetermined(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The rows whose text has letters and isn't plainly in another language than those learned, unchanged.
+
+    Short texts with letters always stay.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = batch.column("text")
+            foreign = (filters.fits(texts).max(axis=1, initial=0) < LEAST_FIT) & (np.diff(text_bytes(texts)[1]) >= JUDGED_GRAMS)
+            yield batch.filter(pa.array(_has_letter(texts) & ~foreign))
+
+    return docs.mapInArrow(judge, docs.schema)
