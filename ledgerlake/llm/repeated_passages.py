@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlake.llm.words import Words, rolling_hashes, slices, split_words, word_hashes
+from ledgerlake.llm.words import rolling_hashes, slices, split_words, whole_windows, word_hashes
 from ledgerlake.sources.tables import Warehouse
 
 
@@ -34,19 +34,13 @@ def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return best(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _whole(words: Words, size: int) -> np.ndarray:
-    """For each word, whether ``size`` words from it on are in its text."""
-    ends = np.repeat(words.bounds[1:], words.counts())
-    return np.arange(len(ends)) + size <= ends
-
-
 class Passages:
     """The windows of a batch of texts, level by level."""
 
     def __init__(self, texts: pa.Array, size: int):
         self.words, self.size, self.half = split_words(texts), size, (size + 1) // 2
         self.hashes = word_hashes(self.words)
-        self.whole = _whole(self.words, size)
+        self.whole = whole_windows(self.words.bounds, size)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Hash and first word of the half windows that are the smallest of a whole window."""

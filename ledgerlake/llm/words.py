@@ -119,6 +119,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLE[0], _TABLE[1]
 
 
+def whole_windows(bounds: np.ndarray, size: int) -> np.ndarray:
+    """For each word, whether ``size`` words from it on are in its text."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    return np.arange(len(ends)) + size <= ends
+
+
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``size`` consecutive words within one text, and their first words."""
     n = len(hashes) - size + 1
@@ -128,12 +134,7 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     for j in range(1, size):
         rolled *= np.uint64(WORD_BASE)
         rolled += hashes[j: j + n]
-    whole = np.ones(len(hashes) + 1, bool)
-    for back in range(1, size):  # windows that would run over the end of their text
-        whole[np.maximum(bounds[1:] - back, 0)] = False
-    at = np.flatnonzero(whole[:n])
-    short = np.repeat(np.diff(bounds) < size, np.diff(bounds))
-    at = at[~short[at]]
+    at = np.flatnonzero(whole_windows(bounds, size)[:n])
     return mix(rolled[at]), at
 
 
