@@ -93,6 +93,17 @@ def as_integer(
     ).cast("bigint")
 
 
+def as_reference_number(c: ColumnOrName, what: str = "number") -> Column:
+    """Integer from text that is digits alone; NULL and a cell that is exactly ``*`` give 0.
+
+    Any other text, blanks and signs included, fails the job.
+    """
+    text = col(c).cast("string")
+    return (F.when(text.isNull() | (text == "*"), F.lit(0).cast("bigint"))
+            .when(text.rlike(r"\A[0-9]+\z"), text.cast("bigint"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"not a {what}: "), text)).cast("bigint")))
+
+
 def as_identifier(c: ColumnOrName, default: str | None = None) -> Column:
     """Canonical id text.
 

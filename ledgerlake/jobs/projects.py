@@ -33,39 +33,32 @@ def seed_posting_history(spark: SparkSession, folder: str, rules: ProjectRules =
     return H.seed_posting_history(wh, J.seed_postings(_t(spark, folder, "pj_postings"), rules))
 
 
-def append_posting_periods(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT,
-                           warehouse: Warehouse | None = None) -> DataFrame:
-    """Seed the posting history, merge the monthly feed by period; returns the history."""
-    wh = warehouse or Warehouse.for_session(spark)
-    postings = _t(spark, folder, "pj_postings")
-    H.seed_posting_history(wh, J.seed_postings(postings, rules))
-    H.append_posting_periods(wh, J.monthly_feed(postings, rules))
-    return H.posting_history(wh)
+def append_posting_periods(spark: SparkSession, folder: str, warehouse: Warehouse,
+                           rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Merge the monthly feed into a seeded posting history by period; returns the history."""
+    H.append_posting_periods(warehouse, J.monthly_feed(_t(spark, folder, "pj_postings"), rules))
+    return H.posting_history(warehouse)
 
 
-def load_counts(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT,
-                warehouse: Warehouse | None = None) -> DataFrame:
-    """Row counts around the posting-history merge: before, source, after."""
-    wh = warehouse or Warehouse.for_session(spark)
-    postings = _t(spark, folder, "pj_postings")
-    before = H.seed_posting_history(wh, J.seed_postings(postings, rules))
-    n_before = before.count()
-    feed = J.monthly_feed(postings, rules)
+def load_counts(spark: SparkSession, folder: str, warehouse: Warehouse, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Merge the monthly feed into a seeded posting history; returns row counts before, source, after."""
+    n_before = H.posting_history(warehouse).count()
+    feed = J.monthly_feed(_t(spark, folder, "pj_postings"), rules)
     n_source = feed.count()
-    H.append_posting_periods(wh, feed)
-    n_after = H.posting_history(wh).count()
+    H.append_posting_periods(warehouse, feed)
+    n_after = H.posting_history(warehouse).count()
     return spark.createDataFrame([("before", n_before), ("source", n_source), ("after", n_after)],
                                  "stage string, row_count long")
 
 
-def rows_per_period(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
-    """Posting-history rows per fiscal year and period label."""
-    return period_rows(append_posting_periods(spark, folder, rules))
+def rows_per_period(warehouse: Warehouse) -> DataFrame:
+    """Rows of an existing posting history per fiscal year and period label."""
+    return period_rows(H.posting_history(warehouse))
 
 
-def loaded_periods(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
-    """Loaded year-period labels in text order."""
-    return J.loaded_periods(append_posting_periods(spark, folder, rules))
+def loaded_periods(warehouse: Warehouse) -> DataFrame:
+    """Year-period labels that an existing posting history has loaded, in text order."""
+    return J.loaded_periods(H.loaded_period_keys(warehouse))
 
 
 def with_period_key(spark: SparkSession, folder: str) -> DataFrame:

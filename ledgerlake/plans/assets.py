@@ -337,7 +337,7 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
     """Monthly asset audit over bronze register and detail rows.
 
     One row per register row and matching detail row (a key with two detail
-    rows gives two rows) and per catalogue class of its species.  Columns:
+    rows gives two rows), however many catalogue classes list its species.  Columns:
     the run stamp, the register columns, the consolidated key, the detail
     columns, the species, the twelve flags and the capitalization year.
 
@@ -367,7 +367,10 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
         "__main_arul": F.max("arul"),
     })
     rows = match_on_keys(rows, main_centres, ["company_code", "asset", "cost_ctr"], null_safe=True)
-    rows = lookup(rows, species_classes(classes), ["type_name"])
+    listed = species_classes(classes).groupBy("type_name").agg(F.collect_set("__catalogue_class").alias("__listed"))
+    rows = lookup(rows, listed, ["type_name"]).withColumn(
+        "__catalogue_class", F.when(F.array_contains("__listed", F.col("asset_class")), F.col("asset_class"))
+        .otherwise(F.array_min("__listed")))
 
     cc_flag = R.cost_centre_mismatch("__has_main", "__matched", F.col("__main_rows").isNotNull(), "__in_main")
     return rows.select(
@@ -457,8 +460,7 @@ REGISTER_EXTRACT = ExtractSpec(
     ),
 )
 
-# Raw asset detail extract: each money header appears twice (two valuation
-# columns); the second is numbered 1 by header normalization.
+# Raw asset detail extract: each money value stands in two valuation columns.
 DETAIL_EXTRACT = ExtractSpec(
     prefix="AT5_",
     date_format="dd.MM.yyyy",
@@ -477,12 +479,12 @@ DETAIL_EXTRACT = ExtractSpec(
         Field("ELP", "elp", "long"),
         Field("ARUL", "arul", "long"),
         Field("ARULP", "arulp", "long"),
-        Field("CUMACQVAL", "cumacquisval", "money"),
-        Field("CUMACQVAL1", "cumacquisval1", "money"),
-        Field("DEPFY", "depfys", "money"),
-        Field("DEPFY1", "depfys1", "money"),
-        Field("BKVALFY", "bkval_fys", "money"),
-        Field("BKVALFY1", "bkval_fys1", "money"),
+        Field("CUMACQUISVAL_1", "cumacquisval", "money"),
+        Field("CUMACQUISVAL_2", "cumacquisval1", "money"),
+        Field("DEPFYS_1", "depfys", "money"),
+        Field("DEPFYS_2", "depfys1", "money"),
+        Field("BKVAL_FYS_1", "bkval_fys", "money"),
+        Field("BKVAL_FYS_2", "bkval_fys1", "money"),
     ),
 )
 

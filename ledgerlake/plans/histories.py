@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ledgerlake.operators.joins import new_rows
 from ledgerlake.plans.assets import HISTORY_COLUMNS as TOTALS_COLUMNS
@@ -26,6 +26,8 @@ from ledgerlake.sources.tables import Warehouse
 POSTING_HISTORY = ("silver", "posting_history")
 TOTALS_HISTORY = ("silver", "depreciation_totals")
 LINK_HISTORY = ("silver", "project_links")
+LINK_LOADS = ("silver", "project_links_loads")
+LINK_SCHEMA = StructType([*(StructField(c, StringType()) for c in LINK_COLUMNS), StructField("load", IntegerType())])
 LOADED_PERIODS = ("silver", "posting_history_periods")
 POSTING_PARTITIONS = ["fiscal_year", "period"]
 
@@ -79,11 +81,15 @@ def append_posting_periods(wh: Warehouse, feed: DataFrame) -> None:
 
 
 def repair_posting_period(wh: Warehouse, feed: DataFrame, period: int, fiscal_year: int) -> None:
-    """Rebuild one half-written period from the feed; other periods stay untouched."""
+    """Rebuild one half-written period from the feed; other periods stay untouched.
+
+    A period that the feed lacks is left empty.
+    """
     rows = feed.select(*POSTING_COLUMNS).where(
         (F.col("period") == period) & (F.col("fiscal_year") == fiscal_year)
     )
-    wh.overwrite_partitions(rows, *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
+    wh.overwrite_partition(rows.drop(*POSTING_PARTITIONS), *POSTING_HISTORY,
+                           values={"fiscal_year": fiscal_year, "period": period})
 
 
 # ---------------------------------------------------------------- depreciation totals
@@ -122,11 +128,19 @@ def append_depreciation_totals(wh: Warehouse, totals: DataFrame) -> None:
 
 def seed_project_history(wh: Warehouse, links: DataFrame) -> DataFrame:
     """Overwrite the project-link history with its first load."""
-    return wh.replace(links.select(*LINK_COLUMNS), *LINK_HISTORY)
+    rows = links.select(*[F.col(c).cast("string").alias(c) for c in LINK_COLUMNS], F.lit(0).alias("load"))
+    wh.replace(rows, *LINK_HISTORY, partition_by=["load"])
+    wh.replace(wh.spark.createDataFrame([(0,)], "load int"), *LINK_LOADS)
+    return link_history(wh)
+
+
+def _last_link_load(wh: Warehouse) -> int:
+    return wh.read(*LINK_LOADS).agg(F.max("load")).first()[0]
 
 
 def link_history(wh: Warehouse) -> DataFrame:
-    return wh.read(*LINK_HISTORY).select(*LINK_COLUMNS)
+    """The links of all completed loads."""
+    return wh.read(*LINK_HISTORY, schema=LINK_SCHEMA).where(F.col("load") <= _last_link_load(wh)).select(*LINK_COLUMNS)
 
 
 def append_project_links(wh: Warehouse, candidates: DataFrame) -> None:
@@ -134,8 +148,15 @@ def append_project_links(wh: Warehouse, candidates: DataFrame) -> None:
 
     Null-safe matching means a link without a project is inserted once, not
     on every run.  Source repeats of a new link all go in.
+
+    Each merge is a load with a folder of its own and counts only once it is
+    recorded, so a run that stops half-way leaves nothing behind: the rerun
+    replaces its folder.
     """
-    wh.insert_missing(candidates.select(*LINK_COLUMNS), *LINK_HISTORY, keys=LINK_COLUMNS, null_safe=True)
+    load = _last_link_load(wh) + 1
+    rows = new_rows(candidates.select(*LINK_COLUMNS), link_history(wh), LINK_COLUMNS, null_safe=True)
+    wh.overwrite_partition(rows, *LINK_HISTORY, values={"load": load})
+    wh.append(wh.spark.createDataFrame([(load,)], "load int"), *LINK_LOADS)
 
 
 # ---------------------------------------------------------------- seed files

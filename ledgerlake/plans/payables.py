@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import PayablesRules
 from ledgerlake.functions import payables_rules as R
-from ledgerlake.functions.columns import age_days, as_integer, composite_key, parse_date_prefix, strip_text
+from ledgerlake.functions.columns import age_days, as_reference_number, composite_key, parse_date_prefix, strip_text
 from ledgerlake.operators.aggregates import distinct_rows
 from ledgerlake.operators.joins import lookup, match_on_keys, match_where
 from ledgerlake.operators.reshape import filter_recent, first_rows
@@ -69,8 +69,8 @@ def ingest_freight_moves(moves: DataFrame) -> DataFrame:
     text fails the load.
     """
     return moves.select(*FREIGHT_COLUMNS).withColumns({
-        "supplier": as_integer("supplier", 0, {"*": 0}, what="supplier"),
-        "purchase_order": as_integer("purchase_order", 0, {"*": 0}, what="purchase order"),
+        "supplier": as_reference_number("supplier", "supplier"),
+        "purchase_order": as_reference_number("purchase_order", "purchase order"),
     })
 
 
@@ -274,8 +274,8 @@ def duplicate_workflow_invoices(workflow: DataFrame) -> DataFrame:
     """Workflow documents that repeat one invoice under another document id.
 
     An invoice is (company, reference with blanks trimmed and upper-cased,
-    vendor, gross amount); documents without a company, reference or vendor
-    are not comparable and are left out.  One row per document of an invoice
+    vendor, gross amount); documents without a company, reference (blank
+    counts as none) or vendor are not comparable and are left out.  One row per document of an invoice
     held by two or more documents, with the group size and the lowest
     document id of the group (the one to keep).  Groups are counted with a
     map-side-combined aggregate and joined back, so a large group never
@@ -284,7 +284,7 @@ def duplicate_workflow_invoices(workflow: DataFrame) -> DataFrame:
     keyed = workflow.select(
         "document_id", "company_code", F.upper(F.trim(F.col("reference"))).alias("invoice_reference"),
         "vendor", "gross_amount", "document_date",
-    ).where(F.col("company_code").isNotNull() & F.col("invoice_reference").isNotNull() & F.col("vendor").isNotNull())
+    ).where(F.col("company_code").isNotNull() & (F.col("invoice_reference") != "") & F.col("vendor").isNotNull())
     key = ["company_code", "invoice_reference", "vendor", "gross_amount"]
     groups = keyed.groupBy(*key).agg(
         F.count(F.lit(1)).alias("documents"), F.min("document_id").alias("first_document_id")

@@ -2,7 +2,7 @@
 WITH keyed AS (
     SELECT document_id, company_code, upper(trim(reference)) AS invoice_reference, vendor, gross_amount, document_date
     FROM ap_workflow
-    WHERE company_code IS NOT NULL AND reference IS NOT NULL AND vendor IS NOT NULL
+    WHERE company_code IS NOT NULL AND trim(reference) <> '' AND vendor IS NOT NULL
 ),
 groups AS (
     SELECT company_code, invoice_reference, vendor, gross_amount, count(*) AS documents,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -115,6 +115,14 @@ class Warehouse:
         inserted = new_rows(source, target, keys, null_safe=null_safe, max_broadcast_rows=max_broadcast_keys)
         self.append(inserted, layer, name, partition_by)
 
+    def overwrite_partition(self, df: DataFrame, layer: str, name: str, values: Mapping[str, object]) -> None:
+        """Replace one partition by the rows of ``df``, which lacks the partition columns.
+
+        ``values`` names the partition, outermost column first.  No rows leave it empty.
+        """
+        folder = "/".join(f"{column}={value}" for column, value in values.items())
+        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{folder}")
+
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Replace exactly the partitions present in ``df``; others are untouched."""
         (

@@ -1,66 +1,66 @@
 """Monthly posting extracts as a stream into the insert-only posting history.
 
-Each micro-batch brings one or more monthly extracts.  A (period,
-fiscal_year) pair is loaded from the first extract month that brings it;
-rows of a pair that an earlier batch already loaded are late and ignored.
-Within a batch that holds several extract months, each new pair takes only
-the rows of its earliest extract month.
+A (period, fiscal_year) pair is loaded from the first extract month that brings
+it; rows of later extract months are late and ignored.  What counts is the
+extract month of a row, not the micro-batch, so a month may come in any number of
+files and batches.
 
-Exactly-once: batch ``n`` writes its rows to the folder ``batch_id=n`` of the
-history (replacing that folder, partitioned by fiscal year and period), and
-decides what is new against the folders of earlier batches only.  A batch replayed after a failure therefore
-rewrites the same rows instead of adding them twice.
+Batch ``n`` first writes which month each of its pairs is loaded from, then its
+rows, each to a folder of its own, and looks at the pairs of earlier batches
+only.  A batch replayed after a failure therefore rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from ledgerlake.config import ProjectRules
-from ledgerlake.operators.joins import broadcast_if_small, new_rows
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.reshape import extract_month
 from ledgerlake.plans.projects import POSTING_COLUMNS, clean_postings
 
 DEFAULT = ProjectRules()
 PAIR = ["period", "fiscal_year"]
-# Each batch folder is partitioned by period, so the loaded periods of
-# earlier batches are read from partition values, not from posting rows.
-PARTITIONS = ["fiscal_year", "period"]
+PAIR_SCHEMA = "period int, fiscal_year int, first_month date, batch_id long"
+# Pairs are bounded by the calendar; beyond this they are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 1_000_000
 
 
-def _earlier_batches(spark: SparkSession, history_path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+def _pairs(spark: SparkSession, history_path: str) -> DataFrame:
+    """The extract month that each pair is loaded from, by batch."""
     try:
-        history = spark.read.schema(schema.add("batch_id", "long")).parquet(history_path)
-    except AnalysisException:
-        return None
-    return history.where(F.col("batch_id") < batch_id)
+        return spark.read.schema(PAIR_SCHEMA).parquet(f"{history_path}/pairs")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PAIR_SCHEMA)
 
 
 def append_batch(batch: DataFrame, batch_id: int, history_path: str, rules: ProjectRules = DEFAULT) -> None:
-    """Insert the batch rows of pairs not loaded by an earlier batch."""
+    """Insert the batch's rows that belong to the first extract month of their pair."""
     spark = batch.sparkSession
-    cleaned = clean_postings(batch, rules).select(*POSTING_COLUMNS).withColumn("__month", extract_month("extracted_at"))
-    first_month = cleaned.groupBy(*PAIR).agg(F.min("__month").alias("__first_month"))
-    cleaned = cleaned.join(broadcast_if_small(first_month, MAX_BROADCAST_PAIRS), PAIR).where(
-        F.col("__month") == F.col("__first_month")
+    rows = clean_postings(batch, rules).select(*POSTING_COLUMNS).withColumn("__month", extract_month("extracted_at"))
+    earlier = (_pairs(spark, history_path).where(F.col("batch_id") < batch_id)
+               .groupBy(*PAIR).agg(F.min("first_month").alias("__known")))
+    (
+        rows.groupBy(*PAIR).agg(F.min("__month").cast("date").alias("__new")).join(earlier, PAIR, "left")
+        .select(*PAIR, F.coalesce("__known", "__new").alias("first_month"))
+        .write.mode("overwrite").parquet(f"{history_path}/pairs/batch_id={batch_id}")
     )
-    earlier = _earlier_batches(spark, history_path, StructType(cleaned.drop("__month", "__first_month").schema.fields),
-                               batch_id)
-    if earlier is not None:
-        cleaned = new_rows(cleaned, earlier, PAIR, max_broadcast_rows=MAX_BROADCAST_PAIRS)
+    own = _pairs(spark, history_path).where(F.col("batch_id") == batch_id).select(*PAIR, "first_month")
     (
-        cleaned.select(*POSTING_COLUMNS).write.mode("overwrite").partitionBy(*PARTITIONS)
-        .parquet(f"{history_path}/batch_id={batch_id}")
+        rows.join(broadcast_if_small(own, MAX_BROADCAST_PAIRS), PAIR)
+        .where(F.col("__month").cast("date") == F.col("first_month")).select(*POSTING_COLUMNS)
+        .write.mode("overwrite").parquet(f"{history_path}/rows/batch_id={batch_id}")
     )
 
 
 def start_posting_stream(spark: SparkSession, landing: str, schema: StructType, history_path: str,
-                         checkpoint: str, rules: ProjectRules = DEFAULT, max_files_per_batch: int = 1):
-    """Start the stream over extract files landed in month order (oldest first)."""
+                         checkpoint: str, rules: ProjectRules = DEFAULT, max_files_per_batch: int = 8):
+    """Start the stream over extract files whose months landed in order (oldest first)."""
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
     return (
         source.writeStream.foreachBatch(lambda df, batch_id: append_batch(df, batch_id, history_path, rules))
@@ -71,8 +71,8 @@ def start_posting_stream(spark: SparkSession, landing: str, schema: StructType,
 
 
 def run_posting_stream(spark: SparkSession, landing: str, schema: StructType, history_path: str,
-                       checkpoint: str, rules: ProjectRules = DEFAULT, max_files_per_batch: int = 1) -> DataFrame:
+                       checkpoint: str, rules: ProjectRules = DEFAULT, max_files_per_batch: int = 8) -> DataFrame:
     """Process every extract landed so far, then return the history."""
     query = start_posting_stream(spark, landing, schema, history_path, checkpoint, rules, max_files_per_batch)
     query.awaitTermination()
-    return spark.read.parquet(history_path).select(*POSTING_COLUMNS)
+    return spark.read.parquet(f"{history_path}/rows").select(*POSTING_COLUMNS)

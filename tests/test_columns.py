@@ -83,3 +83,11 @@ def test_load_counts_and_totals(spark):
     vals = sorted(G.distinct_values(spark.createDataFrame([("a",), (None,), ("a",), (None,)], schema), "v")
                   .collect(), key=str)
     assert len(vals) == 2
+
+
+def test_reference_numbers_are_digits_or_a_star(spark):
+    good = spark.createDataFrame([(None,), ("*",), ("0012",), ("7",)], "v string")
+    assert [r[0] for r in good.select(C.as_reference_number("v")).collect()] == [0, 0, 12, 7]
+    for bad in ("-5", "12.7", " 12", " * ", "12\n", "", "x"):
+        with pytest.raises(Exception, match="not a number"):
+            spark.createDataFrame([(bad,)], "v string").select(C.as_reference_number("v")).collect()

@@ -85,7 +85,7 @@ def test_asset_register_and_detail_extracts(spark):
         ("ADN", "1070001", "0", 107, "-1.50"), ("BRP", "3130001", "1", 313, "10.00")]
     det = write_files({"det.csv": [
         "CoCd,Asset,SNo.,Cost Ctr,Location,Plnt,Room,DepStart,Use,Per,EUL,ELP,ARUL,ARULP,"
-        "CumAcqVal,CumAcqVal,DepFY,DepFY,BkValFY,BkValFY",
+        "Cum.acquis.val._1,Cum.acquis.val._2,Dep.FYs_1,Dep.FYs_2,Bk.val. FYs_1,Bk.val. FYs_2",
         "ADN,1070001,0,CC1,  ,P1,,31.01.2020,100,1,10,2,8,80,100.00,90.00,-10.00,-9.00,90.00,81.00",
     ]})
     d = assets.ingest_asset_detail_extract_files(spark, det).first()

@@ -110,3 +110,42 @@ def test_seed_files_load(spark):
     links = project_jobs.seed_project_history_from_file(spark, links_dir, w)
     assert sorted(tuple(r) for r in links.collect()) == [
         ("ADN", "HA-0000001", "HA-0000001.01", "1070001"), ("PAM", "PM-2", "PM-2.01", "1070002")]
+
+
+def test_merging_only_a_new_month_keeps_every_earlier_row(spark):
+    w = wh(spark)
+    H.seed_posting_history(w, spark.createDataFrame([posting(str(i), 1, "ADN", 1 + i % 6, 2022) for i in range(40)], POSTING))
+    folder = tempfile.mkdtemp(prefix="ledgerlake-landing-")
+    raw = ("document_no string, line_item int, company_code string, object string, cost_element string, document_date date, "
+           "posting_date date, time_of_entry string, period int, fiscal_year int, value_in_obj_crcy decimal(18,2), currency string, "
+           "purchasing_document string, offsetting_account string, posting_text string, extracted_at timestamp")
+    day = dt.date(2023, 7, 1)
+    rows = [("new", i, "ADN", "W", "4000", day, day, "10:00:00", 7, 2023, None, "BRL", None, None, None,
+             dt.datetime(2023, 7, 3, tzinfo=UTC)) for i in range(3)]
+    spark.createDataFrame(rows, raw).write.parquet(f"{folder}/pj_postings.parquet")
+    counts = {r.stage: r.row_count for r in project_jobs.load_counts(spark, folder, w).collect()}
+    assert counts == {"before": 40, "source": 3, "after": 43}
+    assert project_jobs.append_posting_periods(spark, folder, w).count() == 43
+    assert {r.periodo: r.rows for r in project_jobs.rows_per_period(w).collect()}["2023-7"] == 3
+    assert [r.periodo for r in project_jobs.loaded_periods(w).orderBy("ord").collect()] == [*(f"2022-{i}" for i in range(1, 7)), "2023-7"]
+
+
+def test_link_merge_after_a_stop_half_way_inserts_all_repeats_once(spark):
+    w = wh(spark)
+    schema = "cocd string, project string, wbs string, auc string"
+    H.seed_project_history(w, spark.createDataFrame([("ADN", "P", "P.01", "1070001")], schema))
+    link = ("ADN", None, "X.01", "1120001")
+    # A stopped run that committed one of two repeats but never recorded its load.
+    w.overwrite_partition(spark.createDataFrame([link], schema), *H.LINK_HISTORY, values={"load": 1})
+    assert H.link_history(w).count() == 1
+    source = spark.createDataFrame([link, link], schema)
+    for _ in range(2):
+        H.append_project_links(w, source)
+        assert sorted(r.wbs for r in H.link_history(w).collect()) == ["P.01", "X.01", "X.01"]
+
+
+def test_repair_without_feed_rows_empties_the_period(spark):
+    w = wh(spark)
+    H.seed_posting_history(w, spark.createDataFrame([posting("1", 1, "ADN", 1, 2022), posting("2", 2, "ADN", 6, 2023)], POSTING))
+    H.repair_posting_period(w, spark.createDataFrame([], POSTING), 6, 2023)
+    assert [r.document_no for r in H.posting_history(w).collect()] == ["1"]

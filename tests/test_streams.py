@@ -69,3 +69,22 @@ def test_posting_stream_loads_each_period_from_its_first_extract(spark):
     assert got == ["a", "b", "d", "f", "g"]
     again = run_posting_stream(spark, f"{landing}/*/*.parquet", schema, history, ckpt)
     assert sorted(r.document_no for r in again.collect()) == got
+
+
+def test_a_month_in_several_files_and_batches_loads_every_row_once(spark):
+    landing, history, ckpt = scratch("landing"), scratch("history"), scratch("ckpt")
+    schema = spark.createDataFrame([], POSTINGS).schema
+
+    def land(month, rows, files):
+        spark.createDataFrame(rows, POSTINGS).repartition(files).write.mode("append").parquet(os.path.join(landing, f"2023-{month:02d}"))
+
+    def run():
+        out = run_posting_stream(spark, f"{landing}/*/*.parquet", schema, history, ckpt, max_files_per_batch=1)
+        return sorted(r.document_no for r in out.collect())
+
+    land(1, [posting(f"a{i}", 1, 2023, 1) for i in range(10)], 4)
+    assert run() == [f"a{i}" for i in range(10)]
+    land(1, [posting("late file", 1, 2023, 1)], 1)  # the rest of the month, after a restart
+    land(2, [posting("ignored", 1, 2023, 2), posting("b", 2, 2023, 2)], 2)
+    expected = sorted([*(f"a{i}" for i in range(10)), "b", "late file"])
+    assert run() == expected and run() == expected
