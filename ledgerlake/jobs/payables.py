@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.config import PayablesRules
 from ledgerlake.operators.reshape import union_extracts
 from ledgerlake.plans import payables as P
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
+from ledgerlake.sources.files import read_workbooks
 from ledgerlake.sources.specs import read_extract
 from ledgerlake.sources.tables import Warehouse
 
@@ -196,3 +198,15 @@ def ingest_cockpit_extract_files(spark: SparkSession, path: str) -> DataFrame:
 def ingest_vendor_item_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Vendor-item bronze rows from raw delimited extract files."""
     return read_extract(spark, path, P.VENDOR_ITEMS_EXTRACT)
+
+
+VENDOR_LIST_SCHEMA = StructType([StructField("vendor", StringType()), StructField("flag", StringType())])
+
+
+def ingest_vendor_workbooks(spark: SparkSession, path: str, warehouse: Warehouse,
+                            rules: PayablesRules = DEFAULT) -> DataFrame:
+    """Both vendor lists from their workbooks into two bronze tables; returns both."""
+    lists = read_workbooks(spark, path, VENDOR_LIST_SCHEMA, source_column="list_name")
+    services, carriers = P.ingest_vendor_lists(lists, rules)
+    return union_extracts((warehouse.replace(services, "bronze", "critical_service_vendors"),
+                           warehouse.replace(carriers, "bronze", "carriers")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.config import ProjectRules
 from ledgerlake.operators.aggregates import distinct_values as domain
@@ -12,6 +13,8 @@ from ledgerlake.plans.assets import auc_without_settlement as unsettled
 from ledgerlake.plans import projects as J
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
+from ledgerlake.sources.files import read_report_lines
+from ledgerlake.sources.specs import read_extract
 from ledgerlake.sources.tables import Warehouse
 
 DEFAULT = ProjectRules()
@@ -123,3 +126,25 @@ def auc_without_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """Assets under construction that no settlement rule points to."""
     links = J.settlement_links(_t(spark, folder, "pj_settlement_lines"))
     return unsettled(_t(spark, folder, "fa_register"), links)
+
+
+def ingest_project_structure(spark: SparkSession, projects_path: str, wbs_path: str, warehouse: Warehouse) -> DataFrame:
+    """Project definitions and WBS elements from raw extract files into two bronze tables; returns both."""
+    columns = ["object_type", "company_code", "project_definition", "wbs_element", "name", "status", "start_date", "finish_date"]
+    projects = J.empty_as_missing(read_extract(spark, projects_path, J.PROJECTS_EXTRACT)).withColumns(
+        {"object_type": F.lit("PD"), "wbs_element": F.lit(None).cast("string")})
+    wbs = J.empty_as_missing(read_extract(spark, wbs_path, J.WBS_EXTRACT)).withColumn("object_type", F.lit("WBS"))
+    return (warehouse.replace(projects.select(*columns), "bronze", "project_definitions")
+            .union(warehouse.replace(wbs.select(*columns), "bronze", "wbs_elements")))
+
+
+def ingest_posting_extracts(spark: SparkSession, path: str, warehouse: Warehouse, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Monthly project cost postings from raw extract files into the cleaned bronze table."""
+    raw = J.empty_as_missing(read_extract(spark, path, J.POSTINGS_EXTRACT))
+    return warehouse.replace(J.clean_postings(raw, rules, raw.columns), "bronze", "project_postings")
+
+
+def ingest_settlement_files(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
+    """Asset-under-construction links straight from settlement report files into the silver table."""
+    lines = read_report_lines(spark, path).withColumnRenamed("position", "line_no")
+    return warehouse.replace(J.settlement_links(lines), "silver", "settlement_links")

@@ -23,6 +23,7 @@ from ledgerlake.operators.aggregates import period_label
 from ledgerlake.operators.joins import broadcast_if_small, join_latest_activity, match_on_keys
 from ledgerlake.operators.reshape import filter_prefix, filter_value, require_values, split_tagged_records, stamp_run
 from ledgerlake.operators.windows import forward_fill
+from ledgerlake.sources.specs import ExtractSpec, Field
 
 DEFAULT = ProjectRules()
 
@@ -43,17 +44,17 @@ HEADER_LINE = 5
 
 # ---------------------------------------------------------------- postings
 
-def _zero_filled(postings: DataFrame) -> DataFrame:
-    return postings.select(*POSTING_COLUMNS).withColumns({
+def _zero_filled(postings: DataFrame, columns: list[str] = POSTING_COLUMNS) -> DataFrame:
+    return postings.select(*columns).withColumns({
         "period": F.coalesce(F.col("period"), F.lit(0)),
         "fiscal_year": F.coalesce(F.col("fiscal_year"), F.lit(0)),
         "cost_element": F.coalesce(F.col("cost_element"), F.lit("0")),
     })
 
 
-def clean_postings(postings: DataFrame, rules: ProjectRules = DEFAULT) -> DataFrame:
+def clean_postings(postings: DataFrame, rules: ProjectRules = DEFAULT, columns: list[str] = POSTING_COLUMNS) -> DataFrame:
     """Monthly feed: zero-filled period, year and cost element, excluded element dropped, stamped."""
-    cleaned = filter_value(_zero_filled(postings), "cost_element", rules.excluded_cost_element, keep=False)
+    cleaned = filter_value(_zero_filled(postings, columns), "cost_element", rules.excluded_cost_element, keep=False)
     return stamp_run(cleaned, "aux_timestamp", rules.at)
 
 
@@ -242,3 +243,40 @@ def ignored_late_postings(history_keys: DataFrame, feed: DataFrame, max_broadcas
         F.min("extracted_at").alias("first_extracted_at"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
+
+
+# ---------------------------------------------------------------- raw extracts
+
+MASTER_FIELDS = (
+    Field("COMPANY_CODE", "company_code"),
+    Field("PROJECT_DEFINITION", "project_definition"),
+    Field("NAME", "name"),
+    Field("STATUS", "status"),
+    Field("START_DATE", "start_date", "date"),
+    Field("FINISH_DATE", "finish_date", "date"),
+)
+PROJECTS_EXTRACT = ExtractSpec(prefix="AT9_", fields=MASTER_FIELDS)
+WBS_EXTRACT = ExtractSpec(prefix="AT8_", fields=(*MASTER_FIELDS, Field("WBS_ELEMENT", "wbs_element")))
+POSTINGS_EXTRACT = ExtractSpec(
+    prefix="AT10_",
+    fields=(
+        Field("DOCUMENT_NUMBER", "document_no"),
+        Field("LINE_ITEM", "line_item", "int"),
+        Field("COMPANY_CODE", "company_code"),
+        Field("OBJECT", "object"),
+        Field("COST_ELEMENT", "cost_element"),
+        Field("DOCUMENT_DATE", "document_date", "date"),
+        Field("POSTING_DATE", "posting_date", "date"),
+        Field("TIME_OF_ENTRY", "time_of_entry"),
+        Field("PERIOD", "period", "int"),
+        Field("FISCAL_YEAR", "fiscal_year", "int"),
+        Field("VALUE_IN_OBJ_CRCY", "value_in_obj_crcy", "money"),
+        Field("PURCHASING_DOCUMENT", "purchasing_document"),
+        Field("EXTRACTED_AT", "extracted_at", "timestamp"),
+    ),
+)
+
+
+def empty_as_missing(df: DataFrame) -> DataFrame:
+    """Empty text becomes NULL: a raw extract has no other way to write a missing value."""
+    return df.select(*(F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in df.dtypes))

@@ -117,3 +117,24 @@ def test_wide_depreciation_extract_months_from_header(spark):
                   for r in assets.depreciation_long_extract_files(spark, d).collect())
     assert rows == [(dt.date(2023, 1, 1), "3000001", "0", "-1.00"), (dt.date(2023, 2, 1), "3000001", "0", None),
                     (dt.date(2023, 12, 1), "3000001", "0", "-2.50")]
+
+
+def test_files_in_another_column_order_fail(spark):
+    d = write_files({"a.csv": [HEADER, "ADN,RE,12/15/2022 00:00:00,1/2/2023 00:00:00,1,V,NF,T"],
+                     "b.csv": [HEADER.replace("Vendor,Name 1", "Name 1,Vendor"), "ADN,RE,12/15/2022 00:00:00,1/2/2023 00:00:00,V,1,NF2,T"]})
+    with pytest.raises(Exception, match="header"):
+        J.ingest_material_extract_files(spark, d).collect()
+    spec = ExtractSpec(prefix="P_", fields=(Field("A", "a"), Field("A1", "b")))
+    same = write_files({"a.csv": ["A,A", "1,2"], "b.csv": ["A,A", "3,4"]})
+    assert sorted(tuple(r) for r in read_extract(spark, same, spec).collect()) == [("1", "2"), ("3", "4")]
+    other = write_files({"a.csv": ["A,A", "1,2"], "b.csv": ["A,B", "3,4"]})
+    with pytest.raises(ValueError, match="another header"):
+        read_extract(spark, other, spec)
+
+
+@pytest.mark.parametrize("line", ["1,2,3", "1"])
+def test_a_line_with_another_number_of_fields_fails(spark, line):
+    spec = ExtractSpec(prefix="P_", fields=(Field("A", "a"),))
+    d = write_files({"a.csv": ["A,B", "1,2", line]})
+    with pytest.raises(Exception):
+        read_extract(spark, d, spec).count()
