@@ -183,3 +183,8 @@ def depreciation_long_extract_files(spark: SparkSession, path: str) -> DataFrame
     """Planned depreciation, one row per asset row and month, from raw wide extract files."""
     names = normalized_names(header_names(spark, path, A.DEPRECIATION_EXTRACT.sep), A.DEPRECIATION_EXTRACT.prefix)
     return A.depreciation_long(read_extract(spark, path, A.depreciation_extract_spec(names)))
+
+
+def depreciation_plan_vs_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned 2023 depreciation of every asset against the fiscal-year depreciation in the detail."""
+    return A.depreciation_plan_vs_detail(_t(spark, folder, "fa_depreciation"), _t(spark, folder, "fa_detail"))

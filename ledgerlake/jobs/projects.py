@@ -148,3 +148,8 @@ def ingest_settlement_files(spark: SparkSession, path: str, warehouse: Warehouse
     """Asset-under-construction links straight from settlement report files into the silver table."""
     lines = read_report_lines(spark, path).withColumnRenamed("position", "line_no")
     return warehouse.replace(J.settlement_links(lines), "silver", "settlement_links")
+
+
+def project_spend_curve(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Monthly and cumulative cost of every project and currency, without gaps."""
+    return J.project_spend_curve(_t(spark, folder, "pj_postings"), rules)

@@ -330,6 +330,28 @@ def asset_register_reconciliation(register: DataFrame, detail: DataFrame, deprec
     return out.fillna(0, ["register_keys", "missing_detail", "missing_depreciation", "detail_orphans"])
 
 
+def depreciation_plan_vs_detail(depreciation: DataFrame, detail: DataFrame, year: int = 2023) -> DataFrame:
+    """Planned depreciation of a year against the fiscal-year depreciation of the asset detail.
+
+    One row per company, asset and subnumber that either extract has.  Exact
+    repeats of a plan row count once.  Detail rows that contradict each other are
+    counted in ``detail_values`` and leave ``booked`` empty.
+    """
+    months = [c for c in depreciation.columns if re.fullmatch(rf"dep_\d\d{year % 100:02d}", c)]
+    known = F.filter(F.array(*months), lambda amount: amount.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("decimal(28,2)"), lambda a, b: (a + b).cast("decimal(28,2)"))
+    plan = depreciation.distinct().select(
+        "company_code", as_identifier("asset", "0").alias("asset"), as_identifier("subnumber", "0").alias("subnumber"),
+        F.when(F.size(known) > 0, total).alias("planned"), F.lit(None).cast("decimal(18,2)").alias("booked"))
+    booked = detail.select(
+        F.col("cocd").alias("company_code"), as_identifier("asset", "0").alias("asset"), as_identifier("sno", "0").alias("subnumber"),
+        F.lit(None).cast("decimal(28,2)").alias("planned"), F.col("depfys").cast("decimal(18,2)").alias("booked"))
+    both = plan.union(booked).groupBy(*KEY).agg(
+        F.sum("planned").cast("decimal(28,2)").alias("planned"), F.count_distinct("booked").alias("detail_values"),
+        F.when(F.min("booked") == F.max("booked"), F.min("booked")).alias("booked"))
+    return both.withColumn("difference", (F.col("planned") - F.col("booked")).cast("decimal(28,2)"))
+
+
 # ---------------------------------------------------------------- audit report
 
 def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFrame,

@@ -245,6 +245,26 @@ def ignored_late_postings(history_keys: DataFrame, feed: DataFrame, max_broadcas
     )
 
 
+def project_spend_curve(postings: DataFrame, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Monthly and cumulative cost of every project and currency, months without postings included.
+
+    Exact repeats of a posting count once.  A posting without a posting date has
+    no month and is left out.
+    """
+    rows = clean_postings(postings, rules, [*POSTING_COLUMNS, "currency"]).distinct().where("posting_date is not null")
+    key = ["company_code", "project", "currency"]
+    months = rows.groupBy(
+        "company_code", F.substring_index("object", ".", 1).alias("project"), "currency", F.trunc("posting_date", "month").alias("month")
+    ).agg(F.count("*").alias("postings"), F.sum("value_in_obj_crcy").alias("spend"))
+    calendar = months.groupBy(*key).agg(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month")).alias("months")).select(
+        *key, F.explode("months").alias("month"), F.lit(0).cast("long").alias("postings"), F.lit(0).alias("spend"))
+    money = "decimal(28,2)"
+    filled = months.union(calendar).groupBy(*key, "month").agg(
+        F.sum("postings").alias("postings"), F.coalesce(F.sum("spend"), F.lit(0)).cast(money).alias("spend"))
+    so_far = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.withColumn("cumulative", F.sum("spend").over(so_far).cast(money))
+
+
 # ---------------------------------------------------------------- raw extracts
 
 MASTER_FIELDS = (

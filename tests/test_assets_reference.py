@@ -36,6 +36,7 @@ QUERIES = [
     "depreciation_report",
     "depreciation_by_class_month",
     "cost_centre_dimension",
+    "depreciation_plan_vs_detail",
 ]
 
 
