@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.words import Words, split_words, word_hashes
 
 #: Stands for the end of a word in the byte strings of the fast encoder; a private-use character.
-WORD_END = ""
+WORD_END = "\ue000"
 LETTERS = "a-zß-öø-ÿ"
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9\n]+")

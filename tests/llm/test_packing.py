@@ -15,7 +15,7 @@ from ledgerlake.llm.packing import pack_sequences, plan_packs
 from ledgerlake.llm.tokens import tokenizer
 
 ODD = ["Don't stop, it's 3 o'clock!", "<|endoftext|> in a text <|x|>", "ÀÉ naïve 123 a1b2 ²³ İß", "日本語 テキスト x", None, "", " \n ",
-       "\x00\x01 a\x1cb   c d", "ΑΣ ΣΑΣ", "🙂🙂 x🙂", "_a_ --- <|x  private", "é combining", "a" * 5000]
+       "\x00\x01 a\x1cb   c d", "ΑΣ ΣΑΣ", "🙂🙂 x🙂", "_a_ --- <|x \ue000 private", "é combining", "a" * 5000]
 
 
 def test_ids_equal_those_of_the_vocabulary_file(vocabulary, sample):
