@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,3 +91,31 @@ def test_canonical_ids_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(as_identifier("s", "0")).collect()]
     assert got == [canonical(v) for v in values]
+
+
+def test_audit_has_one_row_per_register_and_detail_row(spark):
+    """Rows written by hand: a species in two classes, two detail rows, no detail row, an exact repeat."""
+    register = spark.createDataFrame([
+        ("ADN", "2010001", "0", 201, "Pump", "01/02/2020", Decimal("100.00"), Decimal("50.00"), "I1", "PUMP", "LINR"),
+        ("ADN", "2010001", "1", 202, "Pump part", "01/02/2020", Decimal("10.00"), Decimal("0.00"), None, "PUMP", "LINR"),
+        ("ADN", "2030001", "0", 203, "Odd pump", None, Decimal("-7.00"), None, None, "PUMP", "LINR"),
+        ("ADN", "2030001", "0", 203, "Odd pump", None, Decimal("-7.00"), None, None, "PUMP", "LINR"),
+    ], REG)
+    place = "cocd string, asset string, sno string, cost_ctr string, location string, plnt string, room string, depstart date, " \
+            "use_pct long, per long, eul long, elp long, arul long, arulp long"
+    detail = spark.createDataFrame([
+        ("ADN", "2010001", "0", "C1", "L", "P", None, None, 0, 0, 10, 0, 5, 0),
+        ("ADN", "2010001", "1", "C1", "L", "P", None, None, 0, 0, 10, 0, 5, 0),
+        ("ADN", "2010001", "1", "C2", "L", "P", None, None, 0, 0, 10, 0, 9, 0),
+    ], place)
+    classes = spark.createDataFrame([(201, ["PUMP", "FAN"]), (202, ["PUMP"])], "class_code int, type_names array<string>")
+    rows = sorted((r.asset, r.subnumber, r.cost_centre or "", r.current_apc, r.wrong_class_deprec, r.sub_in_different_cc)
+                  for r in A.asset_audit_report(register, detail, classes).collect())
+    assert [r[:5] for r in rows] == [
+        ("2010001", "0", "C1", Decimal("100.00"), "No"),
+        ("2010001", "1", "C1", Decimal("10.00"), "No"),
+        ("2010001", "1", "C2", Decimal("10.00"), "No"),
+        ("2030001", "0", "", Decimal("-7.00"), "Yes"),
+        ("2030001", "0", "", Decimal("-7.00"), "Yes"),
+    ]
+    assert [r[5] for r in rows[:3]] == ["No", "No", "Yes"]
