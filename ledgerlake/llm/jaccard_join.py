@@ -8,13 +8,16 @@ each other are about as far from any pivot.  The join goes through these steps.
     in no other class for any partner to be close enough.
 3.  Classes that share a rare shingle meet at that shingle's pivot.  Every pair
     that is close enough shares one, so both lie in one pivot's region.
-4.  Distances to the pivots give the first links and components.  Regions whose
+4.  Distances to the pivots give the first links and components.  Shingles whose
     classes are all connected are done.
-5.  A larger region is divided again by pivots of its own: a class goes to the
-    nearest pivot, and to every other one within the window that the triangle
-    inequality leaves open for its partners.
-6.  What is left is compared in cells of bounded size, skipping pairs that are
-    connected already or whose distances to the pivot differ too much.
+5.  Where few classes share a shingle, the pairs that aren't connected yet and
+    whose distances to the pivot differ by no more than the triangle inequality
+    allows are compared.
+6.  Where many do, the region around their pivot is divided by pivots of its own:
+    a class goes to the nearest one and to every other one within the window that
+    the triangle inequality leaves open for its partners.  Regions that this
+    doesn't thin out stay whole.  Then cells of bounded size compare the classes
+    outside a region's largest component with all of its classes.
 
 Shingles are 64-bit hashes.
 """
@@ -36,11 +39,11 @@ WORDS = 5
 #: Pairs link when 100 * intersection >= SHARE * union; RADIUS is the distance that this allows.
 SHARE = 80
 RADIUS = 1 - SHARE / 100 + 1e-9
-#: Commonest shingles that are used last to tell classes apart; their order never changes a result.
-ORDERED_SHINGLES = 200_000
-#: Classes that are compared with each other in one cell, and pivots that divide a larger region.
-CELL, PIVOTS = 128, 8
-DIVISIONS = 2
+#: Commonest shingles that are known to every task, to use them last in telling classes apart.  Beyond this
+#: number the less common ones count as rare, which costs comparisons but never changes a result.
+ORDERED_SHINGLES = 2_000_000
+#: Classes on each side of a cell, classes that are paired off without one, and pivots that divide a region.
+CELL, PAIRED, PIVOTS = 128, 64, 4
 
 
 def _strangers(n: int) -> int:
@@ -141,40 +144,39 @@ def distance(one: np.ndarray, other: np.ndarray) -> float:
 
 
 def _compare_cell(cell: pa.Table) -> pa.Table:
-    """The links between the classes of one cell that may be close and aren't connected yet."""
+    """The links between both sides of a cell that may be close and aren't connected yet."""
     component, away = cell.column("component").to_numpy(), cell.column("distance").to_numpy()
     side, keys = cell.column("side").to_numpy(), cell.column("key").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
     sizes = np.array([len(s) for s in sets])
     found = []
-    same = cell.column("i")[0].as_py() == cell.column("j")[0].as_py()
-    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == (0 if same else 1))
-    for a in left:
+    right = np.flatnonzero(side == 1)
+    for a in np.flatnonzero(side == 0):
         near = right[(component[right] != component[a]) & (np.abs(away[right] - away[a]) <= RADIUS)
                      & (100 * np.minimum(sizes[right], sizes[a]) >= SHARE * np.maximum(sizes[right], sizes[a]))]
-        for b in near[near > a] if same else near:
+        for b in near:
             both = shared(sets[a], sets[b])
             if 100 * both >= SHARE * (sizes[a] + sizes[b] - both):
                 found.append((keys[a], keys[b]))
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _divide(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Regions (region, key, component) by pivots of their own, with windows of twice the radius around the nearest."""
+def _divide(regions: DataFrame, sets: DataFrame, keep) -> DataFrame:
+    """Regions (region, key, component, distance) by pivots of their own, where that leaves fewer pairs.
+
+    A class goes to all pivots within twice the radius of its nearest one.
+    """
     picks = [F.min(F.struct(F.xxhash64("key", F.lit(i)).alias("order"), "key")).getField("key") for i in range(PIVOTS)]
     pivots = regions.groupBy("region").agg(F.array_distinct(F.array(*picks)).alias("pivots"))
     pairs = regions.join(pivots, "region").select("region", "key", "component", F.explode("pivots").alias("pivot"))
-    measured = _distances(pairs, sets)
+    measured = keep(_distances(pairs, sets), "divided")
     nearest = measured.groupBy("region", "key").agg(F.min("distance").alias("nearest"))
-    return (measured.join(nearest, ["region", "key"]).where(F.col("distance") <= F.col("nearest") + 2 * RADIUS)
-            .select(F.xxhash64("region", "pivot").alias("region"), "key", "component", "distance"))
-
-
-def _unfinished(regions: DataFrame) -> DataFrame:
-    """The regions with classes of several components, with their size."""
-    mixed = (regions.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-             .where("low < high").select("region", "size"))
-    return regions.drop("size").join(mixed, "region")
+    parts = measured.join(nearest, ["region", "key"]).where(F.col("distance") <= F.col("nearest") + 2 * RADIUS)
+    work = parts.groupBy("region", "pivot").count().groupBy("region").agg(F.sum(F.col("count") * F.col("count")).alias("after"))
+    thinner = (regions.groupBy("region").count().join(work, "region").where(F.col("after") < F.col("count") * F.col("count"))
+               .select("region"))
+    return regions.join(thinner, "region", "left_anti").unionByName(
+        parts.join(thinner, "region").select(F.xxhash64("region", "pivot").alias("region"), "key", "component", "distance"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -203,21 +205,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = docs.join(hopeful.select(F.col("doc_id").alias("first"), "key"), F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "key")
     sets = keep(_map_sets(sets, _wanted, "key long, shingles binary").dropDuplicates(["key"]), "sets")
 
-    pairs = keep(_pivot_pairs(sets), "pairs")
-    measured = keep(_distances(pairs, sets), "distances")
+    blocks = keep(_blocks(sets, keep), "blocks")
+    measured = keep(_distances(blocks.select("key", "pivot").distinct(), sets), "distances")
     links = measured.where((F.col("distance") <= RADIUS) & (F.col("key") != F.col("pivot"))).select(F.col("key").alias("a"), F.col("pivot").alias("b"))
     labels = component_labels(links)
 
-    regions = (measured.join(labels.withColumnRenamed("node", "key"), "key", "left")
-               .select(F.col("pivot").alias("region"), "key", F.coalesce("component", "key").alias("component"), "distance"))
-    regions = keep(_unfinished(regions), "regions")
-    for turn in range(DIVISIONS):
-        large = regions.where(F.col("size") > CELL)
-        if not large.limit(1).count():
-            break
-        divided = _unfinished(_divide(large.select("region", "key", "component"), sets))
-        regions = keep(regions.where(F.col("size") <= CELL).unionByName(divided), f"regions_{turn}")
-    links = keep(links.union(_cell_links(regions, sets)), "links")
+    live = (blocks.join(measured, ["key", "pivot"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+    live = keep(_unfinished(live), "unfinished")
+    near = _distances(_open_pairs(live.where(F.col("size") <= PAIRED)), sets).where(F.col("distance") <= RADIUS)
+    large = live.where(F.col("size") > PAIRED).select(F.col("pivot").alias("region"), "key", "component", "distance").distinct()
+    regions = keep(_divide(keep(large, "large"), sets, keep), "regions")
+    links = keep(links.union(near.select("key", "pivot")).union(_cell_links(regions, sets)), "links")
 
     labels = component_labels(links).withColumnRenamed("node", "key")
     first = classes.select("key", "doc_id").join(labels, "key")
@@ -229,16 +228,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _pivot_pairs(sets: DataFrame) -> DataFrame:
-    """(key, pivot): the pivots of all rare shingles of each class, itself included where it is one."""
+def _blocks(sets: DataFrame, keep) -> DataFrame:
+    """(shingle, key, n, pivot): the rare shingles that classes share, with class size and the shingle's pivot."""
 
     def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column("shingles"):
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row.as_py(), np.int64))], ["shingle"])
 
-    common = (sets.select("shingles").mapInArrow(every, "shingle long").groupBy("shingle").count().where("count > 2")
-              .orderBy(F.desc("count"), "shingle").limit(ORDERED_SHINGLES).toArrow())
+    counts = keep(sets.select("shingles").mapInArrow(every, "shingle long").groupBy("shingle").count().where("count > 2"), "shared")
+    least, known = 0, 0
+    for row in counts.groupBy("count").agg(F.count("*").alias("shingles")).orderBy(F.desc("count")).collect():
+        known += row["shingles"]
+        if known > ORDERED_SHINGLES:
+            break
+        least = row["count"]
+    common = counts.where(F.col("count") >= (least or F.lit(None).cast("long"))).toArrow()
     names = common.column("shingle").to_numpy()
     order = np.argsort(names)
     names, times = names[order], common.column("count").to_numpy()[order]
@@ -250,24 +255,54 @@ def _pivot_pairs(sets: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(names, own), max(len(names) - 1, 0))
                 count = np.where(names[at] == own, times[at], 0) if len(names) else np.zeros(len(own), int)
                 own = own[np.lexsort((own, count))][: _strangers(len(own)) + 1]
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([key.as_py()] * len(own), pa.int64())], ["shingle", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), key.as_py())),
+                                                  pa.array(np.full(len(own), len(row.as_py()) // 8))], ["shingle", "key", "n"])
 
-    rare = sets.mapInArrow(rarest, "shingle long, key long")
+    rare = sets.mapInArrow(rarest, "shingle long, key long, n long")
     pivots = (rare.groupBy("shingle").agg(F.min(F.xxhash64("key")).alias("order"), F.min("key").alias("low"), F.max("key").alias("high"))
               .where("low < high").select("shingle", "order"))
     order = sets.select(F.col("key").alias("pivot"), F.xxhash64("key").alias("order"))  # one to one
-    met = rare.join(pivots, "shingle").select("key", "order").distinct()
-    return met.join(order, "order").select("key", "pivot")
+    return rare.join(pivots, "shingle").join(order, "order").select("shingle", "key", "n", "pivot")
+
+
+def _unfinished(blocks: DataFrame) -> DataFrame:
+    """The shingles with classes of several components, with their size; one of those that the same classes share."""
+    mixed = (blocks.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+                                           F.bit_xor(F.xxhash64("key")).alias("who"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("who_else"))
+             .where("low < high").groupBy("who", "who_else", "size").agg(F.min("shingle").alias("shingle")).select("shingle", "size"))
+    return blocks.join(mixed, "shingle")
+
+
+def _open_pairs(blocks: DataFrame) -> DataFrame:
+    """Pairs (key, pivot) of classes that share a shingle, aren't connected and may be close."""
+    names = ("key", "component", "n", "distance")
+    one, other = (blocks.select("shingle", *(F.col(c).alias(f"{c}{i}") for c in names)) for i in (1, 2))
+    may_link = ((F.col("key1") < F.col("key2")) & (F.col("component1") != F.col("component2"))
+                & (F.abs(F.col("distance1") - F.col("distance2")) <= RADIUS)
+                & (100 * F.least("n1", "n2") >= SHARE * F.greatest("n1", "n2")))
+    return (one.join(other, (one["shingle"] == other["shingle"]) & may_link)
+            .select(F.col("key1").alias("key"), F.col("key2").alias("pivot")).distinct())
 
 
 def _cell_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare all classes of each region (region, key, component, distance, size) in cells of bounded size."""
-    parts = F.ceil(F.col("size") / CELL).cast("int")
-    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    placed = regions.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = placed.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                          (F.col("own") > F.col("other")).cast("int").alias("side"), "key", "component", "distance")
-    return cells.join(sets, "key").groupBy("region", "i", "j").applyInArrow(_compare_cell, "a long, b long").distinct()
+    """Links in each region (region, key, component, distance) between different components.
+
+    The classes outside the largest component are one side, all classes the
+    other; both are dealt into parts, and each two parts meet in a cell.
+    """
+    parts = regions.groupBy("region", "component").count().groupBy("region").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.max("count").alias("most"))
+    rows = regions.join(parts.where("most < size"), "region").select(
+        "region", "key", "component", "distance", (F.col("component") != F.col("main")).alias("outside"),
+        F.ceil((F.col("size") - F.col("most")) / CELL).alias("left"), F.ceil(F.col("size") / CELL).alias("right"))
+
+    def side(rows: DataFrame, which: int, own: str, other: str) -> DataFrame:
+        return rows.select("region", F.pmod(F.xxhash64("key"), own).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
+                           F.lit(which).alias("side"), "key", "component", "distance")
+
+    cells = side(rows.where("outside"), 0, "left", "right").unionByName(side(rows, 1, "right", "left"))
+    return cells.join(sets, "key").groupBy("region", "left", "right").applyInArrow(_compare_cell, "a long, b long").distinct()
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ def expected_groups(docs):
 
 @pytest.mark.parametrize(("seed", "cell"), [(1, 128), (2, 4)])
 def test_near_copies_equal_all_pairs(make_docs, monkeypatch, seed, cell):
-    monkeypatch.setattr(jaccard_join, "CELL", cell)  # small cells make regions divide
+    monkeypatch.setattr(jaccard_join, "CELL", cell)
+    monkeypatch.setattr(jaccard_join, "PAIRED", cell // 2)  # small values bring in regions and cells
     texts = made_texts(250, seed)
     rows = near_copies(make_docs(texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected_groups(list(enumerate(texts)))
