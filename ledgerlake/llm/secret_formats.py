@@ -36,8 +36,6 @@ SORT = np.zeros(256, np.uint8)
 SORT[48:58], SORT[97:103], SORT[103:123], SORT[65:71], SORT[71:91] = 1, 2, 4, 8, 16
 SYMBOLS = 32 + len(SPECIALS)
 
-#: Shortest candidate that is scored.
-LEAST_CANDIDATE = 16
 #: A candidate is a secret if its format is this many times likelier under an automaton.
 LEAST_RATIO = 1_000.0
 #: Documents to learn from, and strings of each kind among them, at most about.
@@ -200,7 +198,8 @@ class SecretFormats:
 
 
 def candidates(words: Words) -> np.ndarray:
-    return np.flatnonzero(words.ends - words.starts >= LEAST_CANDIDATE)
+    """The strings as long as a labelled value must be; their format alone decides."""
+    return np.flatnonzero(words.ends - words.starts >= LEAST_VALUE)
 
 
 def learn_formats(docs: DataFrame) -> SecretFormats:

@@ -128,6 +128,24 @@ def test_formats_find_unlabelled_secrets(make_docs):
     assert all(r.secrets == [] for r in find_secrets(make_docs(bare), learn_formats(make_docs(bare))).collect())
 
 
+def test_formats_find_short_unlabelled_secrets(make_docs):
+    # Made-up credentials of one format, twelve characters long, among made-up addresses, dates and names.
+    rng = random.Random(6)
+
+    def key():
+        return "".join(rng.choices("ghjkmn", k=4)) + "".join(rng.choices("2345", k=4)) + "".join(rng.choices("GHJKMN", k=4))
+
+    def ordinary():
+        name = prose(1, rng.randrange(10**6))
+        return f"{name}.{name}@{name}mail.com www.{name}.org/{name} 20{rng.randint(10, 99)}-01-{rng.randint(10, 28)} {name}street {name.title()}ville 555-{rng.randint(1000, 9999)}"
+
+    docs = make_docs([f"see {key()} here", *(ordinary() for _ in range(50)), *(f"{ordinary()} password={key()}" for _ in range(200))])
+    rows = {r.doc_id: r.secrets for r in find_secrets(docs, learn_formats(docs)).collect()}
+    assert [(s.start, s.end, s.known) for s in rows[0]] == [(4, 16, False)]
+    assert all(rows[i] == [] for i in range(1, 51))
+    assert all([s.known for s in rows[i]] == [True] for i in range(51, 251))
+
+
 def test_merged_states_accept_repeats():
     automaton = infer_automaton([bytes([1, 2] * n) for n in range(1, 9) for _ in range(2 ** (9 - n))])  # half go on each time
     assert len(automaton.step) < 8  # the prefix tree has 17 states
