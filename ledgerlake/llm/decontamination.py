@@ -88,6 +88,15 @@ class ItemIndex:
         return first - low + start, end - start, int(sums[end] - sums[start])
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of the benchmark items, in blocks of bounded size; one empty block if there are none."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    blocks = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield [r["item_id"] for r in rows], [r["text"] for r in rows]
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
@@ -97,30 +106,32 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer words than the shortest mask, which say nothing about copying.
     """
     key, item = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    items = benchmark.select("item_id", "text").where("text is not null")
-    blocks = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS
     docs = docs.select("doc_id", "text")
     out = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found = docs.mapInArrow(_search([r["item_id"] for r in rows], [r["text"] for r in rows],
-                                        to_arrow_type(benchmark.schema["item_id"].dataType)),
+    for ids, texts in _blocks(benchmark):
+        found = docs.mapInArrow(_search(ids, texts, to_arrow_type(benchmark.schema["item_id"].dataType)),
                                 f"doc_id {key}, item_id {item}, start_word long, n_words long, n_equal long")
         out = found if out is None else out.union(found)
     return out
 
 
+def _passages(index: ItemIndex, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """The longest passage of each text and item that share one."""
+    words = split_words(texts, LETTERS)
+    hashes, best = word_hashes(words), {}
+    for text, item, begin in index.hits(hashes, words.text_index()).tolist():
+        low, high = words.bounds[text], words.bounds[text + 1]
+        passage = index.overlap(hashes, low, high, item, begin)
+        if passage and passage[1] > best.get((text, item), (0, 0))[1]:
+            best[text, item] = passage
+    return best
+
+
 def _search(ids: list, texts: list[str], id_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(ids, texts)
         for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"), LETTERS)
-            hashes, best = word_hashes(words), {}
-            for text, item, begin in index.hits(hashes, words.text_index()).tolist():
-                low, high = words.bounds[text], words.bounds[text + 1]
-                passage = index.overlap(hashes, low, high, item, begin)
-                if passage and passage[1] > best.get((text, item), (0, 0))[1]:
-                    best[text, item] = passage
+            best = _passages(index, batch.column("text"))
             names = ["start_word", "n_words", "n_equal"]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([t for t, _ in best], pa.int64())),
@@ -130,10 +141,22 @@ def _search(ids: list, texts: list[str], id_type: pa.DataType):
     return search
 
 
+def _without_passages(ids: list, texts: list[str]):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex(ids, texts)
+        for batch in slices(batches, "text"):
+            kept = np.ones(batch.num_rows, bool)
+            kept[[text for text, _ in _passages(index, batch.column("text"))]] = False
+            yield batch.filter(pa.array(kept))
+
+    return clean
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with any benchmark item, unchanged.
 
-    Rows without a doc_id are judged like the others, but together.
+    Every row is judged by its own text, whatever its doc_id.
     """
-    leaked = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    for ids, texts in _blocks(benchmark):
+        docs = docs.mapInArrow(_without_passages(ids, texts), docs.schema)
+    return docs

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import component_labels
@@ -306,9 +306,23 @@ def _cell_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that a near copy with a smaller doc_id stands for.
+    """One row of each group of near copies, and all texts without words.
 
-    One doc_id stays of each component.  Texts without words and rows without a doc_id all stay.
+    The row with the smallest doc_id stays, one without a doc_id only if the group
+    has no other.  Rows are told apart by doc_id and text, so a different text that
+    shares a copy's doc_id stays; of rows equal in both, any one does.
     """
-    copies = near_copies(docs).where("n_shingles > 0 and component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    row = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(f"struct<missing: boolean, id: {kind}, version: bigint>")
+    groups = near_copies(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+    surplus = groups.groupBy("doc_id").agg(F.max(F.col("component_id") < F.col("doc_id")).alias("copy"), F.count("*").alias("n"))
+    surplus = Warehouse.for_session(docs.sparkSession).replace(
+        surplus.where("copy or n > 1").select(F.col("doc_id.id").alias("id"), F.col("doc_id.version").alias("version"), "copy"), "silver", "surplus")
+
+    def match(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["id"]) & (F.xxhash64(docs["text"]) == rows["version"])
+
+    kept, repeated = docs.join(surplus, match(surplus), "left_anti"), surplus.where("not copy")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

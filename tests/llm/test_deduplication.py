@@ -136,10 +136,22 @@ def test_similarity_of_exactly_four_fifths_links(make_docs):
 def test_one_document_stays_of_each_group(make_docs):
     text = " ".join(f"v{i}" for i in range(50))
     docs = make_docs([(5, text), (3, text + " more"), (9, text.upper()), (4, None), (6, ""), (None, text), (7, "alone here")])
-    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 3, 4, 6, 7]
+    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [3, 4, 6, 7]
     assert keep_one_of_each(make_docs([])).collect() == []
 
 
+def test_one_row_stays_of_near_copies_with_missing_or_shared_ids(make_docs):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    docs = make_docs([(None, one), (None, one + " more"), (None, one), (None, "alone here"), (None, None), (None, None),
+                      (1, two), (2, two + " more"), (2, "another text"), (8, three), (8, three), (8, three + " more")]).withColumn("id", F.lit("clash"))
+    rows = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    first = [r for r in rows if r[0] is None and (r[1] or "").startswith("a0")]
+    last = [r for r in rows if r[0] == 8]
+    assert len(first) == len(last) == 1
+    assert sorted((r for r in rows if r not in first + last), key=str) == sorted(
+        [(None, "alone here"), (None, None), (None, None), (1, two), (2, "another text")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(3).permutation(60).tolist()
     links = [(order[i], order[i + 1]) for i in range(59) if i != 30]

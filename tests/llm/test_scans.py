@@ -39,6 +39,13 @@ def test_passages_are_found_through_replaced_words(make_docs, benchmark):
     assert sorted(r.doc_id for r in drop_contaminated(make_docs(texts), benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_only_the_contaminated_row_goes_among_shared_ids(make_docs, benchmark):
+    leak, clean = prose(40, 1), prose(60, 50)
+    docs = make_docs([(None, leak), (None, clean), (None, None), (1, clean), (1, leak), (2, leak)])
+    rows = drop_contaminated(docs, benchmark).collect()
+    assert sorted(((r.doc_id, r.text) for r in rows), key=str) == sorted([(None, clean), (None, None), (1, clean)], key=str)
+
+
 def test_no_benchmark_keeps_all(make_docs, benchmark):
     docs = make_docs(["a b c", None, prose(60, 1)]).withColumn("item_id", F.lit("clash")).withColumn("_leaked", F.lit(1))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
