@@ -4,6 +4,11 @@ A text is cut into pieces of up to four characters that never span white space;
 every run of ``GRAM`` pieces is hashed, and the smallest hash of each ``WINDOW``
 runs is kept, the rightmost of equal ones, with its position.  Two texts that
 share ``GRAM + WINDOW - 1`` pieces in a row therefore share a kept hash.
+
+Cuts fall into step again at white space.  Where that is far, as in Chinese, Thai
+or encoded data, pieces overlap and one begins at every character, so a passage is
+found wherever it stands; only the last ``LONG`` characters before white space are
+cut like a word.
 """
 
 from __future__ import annotations
@@ -11,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE = r"[^\x20\x09-\x0D]{1,4}"
+#: Characters of a usual word, at most.
+LONG = 16
+CHAR = r"[^\x20\x09-\x0D]"
+#: Group 1 is the piece; the next one begins behind it, or one character on if more than ``LONG`` are left before white space.
+PIECE = f"(?=({CHAR}{{1,4}}))(?:{CHAR}(?={CHAR}{{{LONG}}})|{CHAR}{{1,4}})"
 GRAM, WINDOW = 4, 16
 #: Low bits of a packed value: the position from the right, so that the smallest value is the rightmost of equal hashes.
 PLACE_BITS = 24
@@ -34,7 +43,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     def starts(array: str, size: int) -> Column:
         return F.sequence(F.lit(0), F.greatest(F.size(array) - size, F.lit(0)))
 
-    df = df.withColumn(pieces, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0)))
+    df = df.withColumn(pieces, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(1)))
     df = df.withColumn(grams, F.transform(starts(pieces, GRAM), packed))
     kept = F.array_distinct(F.transform(starts(grams, WINDOW), lambda i: F.array_min(F.slice(F.col(grams), i + 1, F.lit(WINDOW)))))
     return df.withColumn(name, kept).drop(pieces, grams)

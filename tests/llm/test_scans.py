@@ -175,6 +175,19 @@ def test_a_shared_run_is_always_found(make_docs):
     assert set.intersection(*kept)
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnop0123456789", "".join(map(chr, range(0x4E00, 0x4F00)))])
+def test_a_moved_passage_is_found_without_white_space(make_docs, letters):
+    # Made-up texts of random characters.
+    rng = random.Random(8)
+    shared, long = ("".join(rng.choices(letters, k=n)) for n in (40, 4000))
+    docs = make_docs(["".join(rng.choices(letters, k=i)) + shared + "".join(rng.choices(letters, k=50)) for i in range(9)])
+    kept = [{v >> 24 for v in r.kept} for r in with_fingerprint(docs, "text", "kept").collect()]
+    assert set.intersection(*kept)
+    pair = with_next_document(make_docs([long, "x" + long, "".join(rng.choices(letters, k=4000))]))
+    near = {r.doc_id: r.near for r in pair.select("doc_id", likeness("kept", "next_kept").alias("near")).collect()}
+    assert near[0] > 0.95 and near[1] < 0.05
+
+
 def test_smallest_hash_of_each_window_rightmost_of_equals(make_docs):
     row = with_fingerprint(make_docs(["ab " * 40]), "text", "kept").first()
     places = [(1 << 24) - 1 - (v & ((1 << 24) - 1)) for v in row.kept]
