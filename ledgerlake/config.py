@@ -81,6 +81,7 @@ class ProjectRules:
     excluded_cost_element: str = "193100"
     auc_prefixes: tuple[str, ...] = ("107", "112", "122")
     auc_marker: str = "107"
+    currency: str = "BRL"
     project_companies: tuple[tuple[tuple[str, ...], str], ...] = D.PROJECT_COMPANIES
     default_project_company: str = "PAM"
     inactivity_ranges: tuple[tuple[int, int, str], ...] = D.INACTIVITY_RANGES

@@ -55,7 +55,7 @@ def service_owner(company: ColumnOrName, rules: PayablesRules = DEFAULT) -> Colu
     return F.coalesce(company_owner(company, rules), F.lit("ERROR"))
 
 
-def material_aging(document_date: ColumnOrName, as_of: dt.date, rules: PayablesRules = DEFAULT) -> Column:
+def material_aging(document_date: ColumnOrName, as_of: dt.date | Column, rules: PayablesRules = DEFAULT) -> Column:
     """Age <= 20 not yet due; 21..25 attention; else (NULL too) critical."""
     age = age_days(document_date, as_of)
     return (

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlake.config import PayablesRules
 from ledgerlake.operators.reshape import union_extracts
 from ledgerlake.plans import payables as P
-from ledgerlake.plans import runs
+from ledgerlake.plans import runs, snapshots
 from ledgerlake.sources.extracts import Extracts
 from ledgerlake.sources.files import read_workbooks
 from ledgerlake.sources.specs import read_extract
@@ -170,6 +170,32 @@ def duplicate_workflow_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return P.duplicate_workflow_invoices(_x(spark, folder).table("ap_workflow"))
 
 
+def missing_invoice_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Workflow documents that may be invoices reported as not received, under another spelling or date."""
+    x = _x(spark, folder)
+    return P.missing_invoice_candidates(P.ingest_material_items(x.table("ap_line_items")), x.table("ap_workflow"))
+
+
+def payables_backlog_trend(spark: SparkSession, folder: str, rules: PayablesRules = DEFAULT) -> DataFrame:
+    """Backlog of both queues per owner and aging bucket on every extract day, and its change."""
+    x = _x(spark, folder)
+    return snapshots.backlog_trend(x.table("ap_snapshot_items"), x.table("ap_snapshot_workflow"), rules)
+
+
+def workflow_status_history(spark: SparkSession, folder: str, rules: PayablesRules = DEFAULT,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Since when and until when each workflow document had which reason.
+
+    Adds the extracts of ``folder`` that the history in ``warehouse`` lacks;
+    without a warehouse a new history begins.
+    """
+    wh = warehouse
+    if wh is None:
+        wh = Warehouse.for_session(spark)
+        snapshots.start_status_history(wh)
+    return snapshots.load_status_snapshots(wh, _x(spark, folder).table("ap_snapshot_workflow"), rules)
+
+
 def ingest_material_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Materials bronze rows from raw delimited extract files, first line per reference in file order."""
     return P.ingest_material_files(read_extract(spark, path, P.MATERIALS_EXTRACT, position="position"))

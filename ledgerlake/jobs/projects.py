@@ -153,3 +153,10 @@ def ingest_settlement_files(spark: SparkSession, path: str, warehouse: Warehouse
 def project_spend_curve(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Monthly and cumulative cost of every project and currency, without gaps."""
     return J.project_spend_curve(_t(spark, folder, "pj_postings"), rules)
+
+
+def auc_cost_reconciliation(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Assets under construction against the project costs behind them, per group that settlement rules tie together."""
+    links = J.settlement_links(_t(spark, folder, "pj_settlement_lines"))
+    return J.auc_cost_reconciliation(links, _t(spark, folder, "pj_postings"), _t(spark, folder, "fa_register"),
+                                     Warehouse.for_session(spark), rules)

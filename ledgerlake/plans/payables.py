@@ -295,6 +295,31 @@ def duplicate_workflow_invoices(workflow: DataFrame) -> DataFrame:
     )
 
 
+def missing_invoice_candidates(items: DataFrame, workflow: DataFrame) -> DataFrame:
+    """Workflow documents that may be the invoices reported as not received.
+
+    An invoice counts as not received when no document has its company,
+    reference and date as written.  It is often there all the same: a document
+    of its company is a candidate if both references are equal without blanks
+    at their ends and in upper case, whatever its date.  Missing and blank
+    references and missing companies never match, and they leave before the
+    join, so that they neither pair up nor gather in one task.
+    """
+    written = F.upper(F.trim(F.col("reference")))
+    usable = F.col("company_code").isNotNull() & (F.col("invoice_reference") != "")
+    documents = workflow.select("company_code", "reference", "document_date", "document_id", "vendor",
+                                written.alias("invoice_reference")).where(usable)
+    invoices = items.select("line_id", "company_code", "reference", "document_date", "vendor",
+                            written.alias("invoice_reference")).where(usable)
+    missing = match_on_keys(invoices, documents, ["company_code", "reference", "document_date"], how="left_anti")
+    queued = documents.select("company_code", "invoice_reference", "document_id", F.col("reference").alias("queue_reference"),
+                              F.col("document_date").alias("__date"), F.col("vendor").alias("__vendor"))
+    return match_on_keys(missing, queued, ["company_code", "invoice_reference"], how="inner").select(
+        "line_id", "document_id", "company_code", "reference", "queue_reference",
+        F.datediff("__date", "document_date").alias("date_gap"),
+        F.coalesce(F.col("vendor") == F.col("__vendor"), F.lit(False)).alias("same_vendor"))
+
+
 # ---------------------------------------------------------------- raw extracts
 
 # Raw materials line-item extract: display headers, month-first date-times.

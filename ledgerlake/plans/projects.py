@@ -20,10 +20,12 @@ from ledgerlake.config import ProjectRules
 from ledgerlake.functions import project_rules as R
 from ledgerlake.functions.columns import composite_key, normalized_header
 from ledgerlake.operators.aggregates import period_label
+from ledgerlake.operators.groups import connected_groups
 from ledgerlake.operators.joins import broadcast_if_small, join_latest_activity, match_on_keys
 from ledgerlake.operators.reshape import filter_prefix, filter_value, require_values, split_tagged_records, stamp_run
 from ledgerlake.operators.windows import forward_fill
 from ledgerlake.sources.specs import ExtractSpec, Field
+from ledgerlake.sources.tables import Warehouse
 
 DEFAULT = ProjectRules()
 
@@ -265,6 +267,42 @@ def project_spend_curve(postings: DataFrame, rules: ProjectRules = DEFAULT) -> D
     return filled.withColumn("cumulative", F.sum("spend").over(so_far).cast(money))
 
 
+def auc_cost_reconciliation(links: DataFrame, postings: DataFrame, register: DataFrame, wh: Warehouse,
+                            rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Costs posted on WBS elements against the value of the assets that they settle on.
+
+    Settlement rules tie elements and assets under construction many to many, so
+    only the totals of a whole group compare.  Costs in another currency are
+    counted, not added.  Exact repeats of a posting or register row count once,
+    a missing asset value is 0, and all subnumbers of an asset count.
+    Both tables are reduced to the members' rows before repeats are taken out.
+    """
+    tied = filter_prefix(links, "auc", list(rules.auc_prefixes))
+    groups = connected_groups(tied.withColumnRenamed("cocd", "company_code"), "company_code", "wbs", "auc", "auc_group", wh)
+    key, money = ["company_code", "auc_group"], "decimal(28,2)"
+
+    elements = groups.select(*key, F.col("wbs").alias("object")).distinct()
+    columns = ["company_code", "object"]
+    costs = clean_postings(postings, rules, [*POSTING_COLUMNS, "currency"]).join(elements, columns, "left_semi").distinct()
+    own = F.col("currency") == rules.currency
+    costs = costs.groupBy(*columns).agg(
+        F.sum(F.when(own, F.col("value_in_obj_crcy"))).alias("posted"), F.count(F.when(~own, F.lit(1))).alias("other_currency"))
+    costs = elements.join(costs, columns, "left").groupBy(*key).agg(
+        F.count("*").alias("wbs_elements"), F.coalesce(F.sum("posted"), F.lit(0)).cast(money).alias("posted"),
+        F.coalesce(F.sum("other_currency"), F.lit(0)).alias("other_currency"))
+
+    assets = groups.select(*key, F.col("auc").alias("asset")).distinct()
+    columns = ["company_code", "asset"]
+    values = register.join(assets, columns, "left_semi").distinct().groupBy(*columns).agg(
+        F.coalesce(F.sum("current_apc"), F.lit(0)).alias("asset_value"))
+    values = assets.join(values, columns, "left").groupBy(*key).agg(
+        F.count("*").alias("assets"), F.coalesce(F.sum("asset_value"), F.lit(0)).cast(money).alias("asset_value"),
+        F.count(F.when(F.col("asset_value").isNull(), F.lit(1))).alias("missing_assets"))
+    return costs.join(values, key).select(
+        *key, "wbs_elements", "assets", "posted", "other_currency", "asset_value", "missing_assets",
+        (F.col("posted") - F.col("asset_value")).cast(money).alias("difference"))
+
+
 # ---------------------------------------------------------------- raw extracts
 
 MASTER_FIELDS = (

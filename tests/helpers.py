@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "ap_line_items", "ap_workflow", "ap_freight_moves", "ap_cockpit", "ap_vendor_lists",
+    "ap_snapshot_items", "ap_snapshot_workflow",
     "fa_register", "fa_detail", "fa_depreciation", "fa_classes",
     "pj_structure", "pj_postings", "pj_settlement_lines",
 ]
