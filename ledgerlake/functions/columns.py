@@ -104,6 +104,18 @@ def as_reference_number(c: ColumnOrName, what: str = "number") -> Column:
             .otherwise(F.raise_error(F.concat(F.lit(f"not a {what}: "), text)).cast("bigint")))
 
 
+def as_quoted_integer(c: ColumnOrName, what: str = "number") -> Column:
+    """Integer from text of a seed file, where ``-1`` is kept from being a formula by an apostrophe (``'-1``).
+
+    NULL gives 0; any other text that is no integer fails the job.
+    """
+    text = col(c).cast("string")
+    return (F.when(text.isNull(), F.lit(0).cast("bigint"))
+            .when(text == "'-1", F.lit(-1).cast("bigint"))
+            .when(text.rlike(r"\A-?[0-9]+\z"), text.cast("bigint"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"not a {what}: "), text)).cast("bigint")))
+
+
 def as_identifier(c: ColumnOrName, default: str | None = None) -> Column:
     """Canonical id text.
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.config import AssetRules
 from ledgerlake.plans import assets as A
 from ledgerlake.plans import histories as H
 from ledgerlake.plans import runs
 from ledgerlake.sources.extracts import Extracts
-from ledgerlake.operators.reshape import normalized_names
+from ledgerlake.operators.reshape import empty_as_missing, normalized_names
+from ledgerlake.sources.files import read_workbooks
 from ledgerlake.sources.specs import header_names, read_extract
 from ledgerlake.sources.tables import Warehouse
 
@@ -188,3 +190,28 @@ def depreciation_long_extract_files(spark: SparkSession, path: str) -> DataFrame
 def depreciation_plan_vs_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Planned 2023 depreciation of every asset against the fiscal-year depreciation in the detail."""
     return A.depreciation_plan_vs_detail(_t(spark, folder, "fa_depreciation"), _t(spark, folder, "fa_detail"))
+
+
+def ingest_register_extracts(spark: SparkSession, base_path: str, inventory_path: str, keys_path: str, construction_path: str,
+                             warehouse: Warehouse) -> DataFrame:
+    """The asset register as it is delivered, in four raw extracts.
+
+    Each extract replaces a bronze table of its own; the result joins inventory
+    numbers, depreciation keys and construction values to the register.
+    """
+    deliveries = [
+        (base_path, A.BASE_EXTRACT, "asset_register_base"),
+        (inventory_path, A.INVENTORY_EXTRACT, "asset_inventory_numbers"),
+        (keys_path, A.KEYS_EXTRACT, "asset_depreciation_keys"),
+        (construction_path, A.CONSTRUCTION_EXTRACT, "asset_construction_values"),
+    ]
+    return A.assemble_register(*(warehouse.replace(empty_as_missing(read_extract(spark, path, spec)), "bronze", table)
+                                 for path, spec, table in deliveries))
+
+
+CATALOGUE_SCHEMA = StructType([StructField("ESPECIE", StringType()), StructField("CLASSE", LongType())])
+
+
+def ingest_species_catalogue(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
+    """The class of each asset species, from the catalogue workbook into its bronze table."""
+    return warehouse.replace(A.ingest_species_catalogue(read_workbooks(spark, path, CATALOGUE_SCHEMA)), "bronze", "species_catalogue")

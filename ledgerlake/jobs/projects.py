@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.config import ProjectRules
 from ledgerlake.operators.aggregates import distinct_values as domain
 from ledgerlake.operators.aggregates import rows_per_period as period_rows
+from ledgerlake.operators.reshape import empty_as_missing
 from ledgerlake.plans import histories as H
 from ledgerlake.plans.assets import auc_without_settlement as unsettled
 from ledgerlake.plans import projects as J
@@ -131,19 +132,31 @@ def auc_without_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_project_structure(spark: SparkSession, projects_path: str, wbs_path: str, warehouse: Warehouse) -> DataFrame:
     """Project definitions and WBS elements from raw extract files into two bronze tables; returns both."""
     columns = ["object_type", "company_code", "project_definition", "wbs_element", "name", "status", "start_date", "finish_date"]
-    projects = J.empty_as_missing(read_extract(spark, projects_path, J.PROJECTS_EXTRACT)).withColumns(
+    projects = empty_as_missing(read_extract(spark, projects_path, J.PROJECTS_EXTRACT)).withColumns(
         {"object_type": F.lit("PD"), "wbs_element": F.lit(None).cast("string")})
-    wbs = J.empty_as_missing(read_extract(spark, wbs_path, J.WBS_EXTRACT)).withColumn("object_type", F.lit("WBS"))
+    wbs = empty_as_missing(read_extract(spark, wbs_path, J.WBS_EXTRACT)).withColumn("object_type", F.lit("WBS"))
     return (warehouse.replace(projects.select(*columns), "bronze", "project_definitions")
             .union(warehouse.replace(wbs.select(*columns), "bronze", "wbs_elements")))
 
 
 def ingest_posting_extracts(spark: SparkSession, path: str, warehouse: Warehouse, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Monthly project cost postings from raw extract files into the cleaned bronze table."""
-    raw = J.empty_as_missing(read_extract(spark, path, J.POSTINGS_EXTRACT))
+    raw = empty_as_missing(read_extract(spark, path, J.POSTINGS_EXTRACT))
     return warehouse.replace(J.clean_postings(raw, rules, raw.columns), "bronze", "project_postings")
 
 
+def seed_posting_history_from_file(spark: SparkSession, path: str, warehouse: Warehouse, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """First load of the posting history from its seed file (run once, never monthly).
+
+    The seed rows keep their document date, purchasing document and offsetting
+    account; monthly rows don't have them.
+    """
+    raw = empty_as_missing(read_extract(spark, path, J.SEED_POSTINGS_EXTRACT))
+    history = H.seed_posting_history(warehouse, J.seed_file_postings(raw, rules), ["document_date", *J.SEED_NUMBERS])
+    return history.select("document_no", "line_item", "company_code", "object", "cost_element", "document_date", "posting_date",
+                          "period", "fiscal_year", "value_in_obj_crcy", *J.SEED_NUMBERS, "extracted_at", "aux_timestamp")
+
+
 def ingest_settlement_files(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
     """Asset-under-construction links straight from settlement report files into the silver table."""
     lines = read_report_lines(spark, path).withColumnRenamed("position", "line_no")

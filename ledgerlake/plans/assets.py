@@ -42,9 +42,9 @@ HISTORY_COLUMNS = ["ax2_empresa", "ax2_periodo", "ax2_valor"]
 
 # ---------------------------------------------------------------- bronze loads
 
-def ingest_asset_register(register: DataFrame) -> DataFrame:
+def ingest_asset_register(register: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Register rows with canonical asset and subnumber ids (missing ids become 0)."""
-    return register.select(*REGISTER_COLUMNS).withColumns({
+    return register.select(*REGISTER_COLUMNS, *extra).withColumns({
         "asset": as_identifier("asset", "0"),
         "subnumber": as_identifier("subnumber", "0"),
     })
@@ -482,6 +482,46 @@ REGISTER_EXTRACT = ExtractSpec(
     ),
 )
 
+# The register as four deliveries: the register itself, then three extracts that add to it.
+# Ids stay as written, because the deliveries are matched by their exact text.
+REGISTER_KEY = (Field("COMPANY_CODE", "company_code"), Field("ASSET", "asset"), Field("SUBNUMBER", "subnumber"))
+BASE_EXTRACT = ExtractSpec(
+    prefix="AT1_",
+    fields=(
+        *REGISTER_KEY,
+        Field("ASSET_CLASS", "asset_class", "int"),
+        Field("ASSET_DESCRIPTION", "asset_description"),
+        Field("CAPITALIZED_ON", "capitalized_on"),
+        Field("CURRENT_APC", "current_apc", "money"),
+        Field("CURRBKVAL", "current_book_value", "money"),
+    ),
+)
+INVENTORY_EXTRACT = ExtractSpec(prefix="AT2_", fields=(*REGISTER_KEY, Field("INVENTORY_NUMBER", "inventory_number"), Field("TYPE_NAME", "type_name")))
+KEYS_EXTRACT = ExtractSpec(prefix="AT3_", fields=(*REGISTER_KEY, Field("DEPRECIATION_KEY", "depreciation_key")))
+CONSTRUCTION_EXTRACT = ExtractSpec(prefix="AT4_", fields=(*REGISTER_KEY, Field("CURRBKVAL", "auc_value", "money")))
+
+
+def assemble_register(base: DataFrame, inventory: DataFrame, keys: DataFrame, construction: DataFrame) -> DataFrame:
+    """Register rows from their four deliveries, with canonical ids and the value of assets under construction.
+
+    Every base row gives one row, repeats included.  The others are looked up by
+    company, asset and subnumber as written; a missing line gives NULLs.  A
+    delivery that holds a key more than once is reduced to its first line in
+    column order, so that no lookup adds a row.
+    """
+    rows = base
+    for extract in (inventory, keys, construction):
+        names = [c for c in extract.columns if c not in KEY]
+        found = extract.groupBy(*KEY).agg(F.min(F.struct(*names)).alias("__found"))
+        rows = match_on_keys(rows, found, KEY).select(*rows.columns, "__found.*")
+    return ingest_asset_register(rows, extra=("auc_value",))
+
+
+def ingest_species_catalogue(rows: DataFrame) -> DataFrame:
+    """The class of each asset species, as the catalogue workbook has it; empty species are NULL."""
+    return rows.select(F.nullif(F.col("ESPECIE"), F.lit("")).alias("especie"), F.col("CLASSE").alias("classe"))
+
+
 # Raw asset detail extract: each money value stands in two valuation columns.
 DETAIL_EXTRACT = ExtractSpec(
     prefix="AT5_",

@@ -11,6 +11,8 @@ overwriting that one partition, and readers of one period prune the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -41,9 +43,12 @@ MAX_BROADCAST_KEYS = 1_000_000
 PERIOD_KEY = ["period", "fiscal_year"]
 
 
-def seed_posting_history(wh: Warehouse, seed_rows: DataFrame) -> DataFrame:
-    """Overwrite the posting history with its first load, and record its periods."""
-    rows = seed_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTING_SCHEMA.fields])
+def seed_posting_history(wh: Warehouse, seed_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the posting history with its first load, and record its periods.
+
+    ``extra`` columns are stored with the first load; ``posting_history`` leaves them out.
+    """
+    rows = seed_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTING_SCHEMA.fields], *extra)
     history = wh.replace(rows, *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
     wh.replace(history.select(*PERIOD_KEY).distinct(), *LOADED_PERIODS)
     return history

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 
 from ledgerlake.config import ProjectRules
 from ledgerlake.functions import project_rules as R
-from ledgerlake.functions.columns import composite_key, normalized_header
+from ledgerlake.functions.columns import as_quoted_integer, composite_key, normalized_header
 from ledgerlake.operators.aggregates import period_label
 from ledgerlake.operators.groups import connected_groups
 from ledgerlake.operators.joins import broadcast_if_small, join_latest_activity, match_on_keys
@@ -334,7 +334,26 @@ POSTINGS_EXTRACT = ExtractSpec(
     ),
 )
 
+SEED_POSTINGS_EXTRACT = ExtractSpec(
+    prefix="AT10_",
+    sep=";",
+    date_format="d/M/yyyy",
+    timestamp_format="d/M/yyyy H:mm:ss[.SSSSSS]",
+    fields=(
+        *(f for f in POSTINGS_EXTRACT.fields if f.name != "time_of_entry"),
+        Field("OFFSETTING_ACCOUNT", "offsetting_account"),
+    ),
+)
+SEED_NUMBERS = ["purchasing_document", "offsetting_account"]
 
-def empty_as_missing(df: DataFrame) -> DataFrame:
-    """Empty text becomes NULL: a raw extract has no other way to write a missing value."""
-    return df.select(*(F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in df.dtypes))
+
+def seed_file_postings(raw: DataFrame, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """First load of the posting history from its seed file.
+
+    As ``seed_postings``, with the document date and two numbers more.  Those are
+    integers, 0 where missing; ``-1`` is written ``'-1`` in the file, and any other
+    text fails the load.
+    """
+    numbers = {c: as_quoted_integer(c, c.replace("_", " ")) for c in SEED_NUMBERS}
+    known = require_values(raw, ["period", "fiscal_year"])
+    return stamp_run(_zero_filled(known.withColumns(numbers), [*POSTING_COLUMNS, "document_date", *SEED_NUMBERS]), "aux_timestamp", rules.at)
