@@ -21,6 +21,10 @@ from ledgerlake.llm.words import LOWER, slices, text_bytes
 
 #: Bytes of an n-gram; it fits a 32-bit number.
 GRAM = 4
+#: N-grams handled at once.
+BLOCK = 1 << 19
+#: Text bytes of a batch handled at once; a longer text stays whole.
+SLICE = 1 << 20
 SLOT_BITS = 20
 #: Odd multipliers of the slot hashes; their number is the number of slots of an n-gram.
 SLOT_HASHES = (0x9E3779B1, 0x85EBCA6B)
@@ -30,30 +34,51 @@ LEAST_SHARE = 2e-5
 LEAST_PART = 0.2
 #: Labelled documents of each language to learn from, as expected from their hashes.
 SAMPLE_ROWS = 2_000
-MOST_LANGUAGES = 64
+#: Languages in one mask.
+MASK_BITS = 64
+#: Every 64 languages take 8 MB of filters in each worker, so their number is bounded.
+MOST_LANGUAGES = 512
 UNDETERMINED = "und"
 
 #: Lower case; a space for digits, punctuation and control characters.
 SPELLING = np.where((LOWER >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
 
 
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that begin at each byte of each text, and the text of each.
+def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of each segment of ``values``, without a wider copy of them; 0 for an empty one."""
+    out = np.zeros(len(bounds) - 1, np.int64)
+    full = np.diff(bounds) > 0
+    if full.any():
+        out[full] = np.add.reduceat(values, bounds[:-1][full], dtype=np.int64)
+    return out
 
-    A text begins and ends with a space, and runs of spaces count once.
+
+def grams(texts: pa.Array, block: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams that begin at each byte of each text, and the text of each, a block at a time.
+
+    A text ends with a space, and runs of spaces count once.  Blocks bound the
+    wide arrays: a very long text takes a few times its own size, not more.
     """
     data, offsets = text_bytes(texts)
     data = np.insert(SPELLING[data], np.concatenate([offsets[:-1], offsets[1:]]), 32)
-    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets) + 2)
     kept = data != 32
     kept[1:] |= data[:-1] != 32
-    data, row = data[kept], row[kept]
-    n = max(0, len(data) - GRAM + 1)
-    gram = np.zeros(n, np.uint32)
-    for j in range(GRAM):
-        gram |= data[j: j + n].astype(np.uint32) << np.uint32(8 * j)
-    whole = row[:n] == row[GRAM - 1: GRAM - 1 + n]
-    return gram[whole], row[:n][whole]
+    bounds = np.concatenate([[0], np.cumsum(segment_sums(kept, offsets + 2 * np.arange(len(offsets))))])
+    data = data[kept]
+    for low in range(0, len(data) - GRAM + 1, block):
+        n = min(block, len(data) - GRAM + 1 - low)
+        gram = np.zeros(n, np.uint32)
+        for j in range(GRAM):
+            gram |= data[low + j: low + j + n].astype(np.uint32) << np.uint32(8 * j)
+        first = max(0, int(np.searchsorted(bounds, low, side="right")) - 1)
+        last = int(np.searchsorted(bounds, low + n, side="left"))
+        near = bounds[first: last + 1]
+        row = np.repeat(np.arange(first, last, dtype=np.int32), np.diff(np.clip(near, low, low + n)))
+        whole = np.ones(n, bool)
+        for j in range(1, GRAM):  # those that would reach into the next text
+            at = near[1:] - j - low
+            whole[at[(at >= 0) & (at < n)]] = False
+        yield gram[whole], row[whole]
 
 
 def slots(gram: np.ndarray) -> list[np.ndarray]:
@@ -63,7 +88,7 @@ def slots(gram: np.ndarray) -> list[np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    table: np.ndarray  # a mask of languages in each slot
+    tables: list[np.ndarray]  # a mask of languages in each slot, for every 64 languages
     chance: np.ndarray  # of a hit by an n-gram that the language doesn't have
     usual: np.ndarray  # share of hits in texts of the language itself
 
@@ -71,48 +96,64 @@ class LanguageFilters:
     def build(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
         """From each language's n-grams and their numbers in the sample, the commonest language first."""
         languages = list(counts)
-        width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
-        table = np.zeros(1 << SLOT_BITS, f"u{width // 8}")
         every = np.unique(np.concatenate([g for g, _ in counts.values()])) if counts else np.zeros(0, np.uint32)
-        shares = np.zeros((len(languages), len(every)))
-        for i, name in enumerate(languages):
-            gram, n = counts[name]
-            shares[i, np.searchsorted(every, gram)] = n / max(1, n.sum())
-        owned = (shares >= LEAST_SHARE) & (shares >= LEAST_PART * shares.max(axis=0, initial=0))
-        for i in range(len(languages)):
-            for slot in slots(every[owned[i]]):
-                table[slot] |= table.dtype.type(1 << i)
-        bits = [(table >> table.dtype.type(i)) & table.dtype.type(1) for i in range(len(languages))]
-        chance = np.array([b.mean() ** len(SLOT_HASHES) for b in bits])
-        return cls(languages, table, chance, np.maximum((shares * owned).sum(axis=1), 1e-9))
+        most = np.zeros(len(every))
+        for gram, n in counts.values():
+            at = np.searchsorted(every, gram)
+            most[at] = np.maximum(most[at], n / max(1, n.sum()))
+        tables, chance, usual = [], [], []
+        for first in range(0, len(languages), MASK_BITS):
+            group = languages[first: first + MASK_BITS]
+            table = np.zeros(1 << SLOT_BITS, f"u{next(w for w in (8, 16, 32, 64) if len(group) <= w) // 8}")
+            for i, name in enumerate(group):
+                gram, n = counts[name]
+                share = n / max(1, n.sum())
+                owned = (share >= LEAST_SHARE) & (share >= LEAST_PART * most[np.searchsorted(every, gram)])
+                for slot in slots(gram[owned]):
+                    table[slot] |= table.dtype.type(1 << i)
+                usual.append(max(share[owned].sum(), 1e-9))
+            chance += [_bit(table, i).mean() ** len(SLOT_HASHES) for i in range(len(group))]
+            tables.append(table)
+        return cls(languages, tables, np.array(chance), np.array(usual))
 
     def fits(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the corrected share of hits over what is usual in the language."""
-        gram, row = grams(texts)
-        masks = self.table[slots(gram)[0]]
-        for slot in slots(gram)[1:]:
-            masks &= self.table[slot]
-        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        n = np.diff(bounds)
-        out = np.zeros((len(texts), len(self.languages)))
-        for i in range(len(self.languages)):
-            hit = np.concatenate([[0], np.cumsum((masks >> masks.dtype.type(i)) & masks.dtype.type(1), dtype=np.int64)])
-            share = (hit[bounds[1:]] - hit[bounds[:-1]]) / np.maximum(n, 1)
-            out[:, i] = np.maximum(share - self.chance[i], 0) / (1 - self.chance[i]) / self.usual[i]
-        return out
+        hits, n = np.zeros((len(texts), len(self.languages)), np.int64), np.zeros(len(texts), np.int64)
+        for gram, row in grams(texts):
+            if not len(gram):
+                continue
+            begins = np.flatnonzero(np.diff(row, prepend=-1))  # of each text in the block
+            at = row[begins]
+            n[at] += np.diff(begins, append=len(row))
+            places = slots(gram)
+            for group, table in enumerate(self.tables):
+                masks = table[places[0]]
+                for slot in places[1:]:
+                    masks &= table[slot]
+                for i in range(group * MASK_BITS, min(len(self.languages), (group + 1) * MASK_BITS)):
+                    hits[at, i] += np.add.reduceat(_bit(masks, i % MASK_BITS), begins, dtype=np.int64)
+        share = hits / np.maximum(n, 1)[:, None]
+        return np.maximum(share - self.chance, 0) / (1 - self.chance) / self.usual
+
+
+def _bit(masks: np.ndarray, i: int) -> np.ndarray:
+    return (masks >> masks.dtype.type(i)) & masks.dtype.type(1)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
-    plain = np.concatenate([[0], np.cumsum((LOWER[data] >= 97) & (LOWER[data] <= 122))])
-    found = plain[offsets[1:]] > plain[offsets[:-1]]
+    letters = LOWER[data]
+    found = segment_sums((letters >= 97) & (letters <= 122), offsets) > 0
     for i in np.flatnonzero(~found & (np.diff(offsets) > 0)):
         found[i] = any(c.isalpha() for c in texts[int(i)].as_py())
     return found
 
 
 def learn_filters(docs: DataFrame) -> LanguageFilters:
-    """Filters from a sample of the rows of ``docs`` that have a text and a lang."""
+    """Filters from a sample of the rows of ``docs`` that have a text and a lang.
+
+    More than ``MOST_LANGUAGES`` languages are an error.
+    """
     rows = docs.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()}
     if len(sizes) > MOST_LANGUAGES:
@@ -123,13 +164,11 @@ def learn_filters(docs: DataFrame) -> LanguageFilters:
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            lang = batch.column("lang").to_pylist()
-            gram, row = grams(batch.column("text"))
-            for name in set(lang):
-                own = np.array([x == name for x in lang])
-                found, n = np.unique(gram[own[row]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n)],
+        for batch in slices(batches, "text", SLICE):
+            names, lang = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+            for gram, row in grams(batch.column("text")):
+                found, n = np.unique((lang[row].astype(np.int64) << 32) | gram, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names[found >> 32], pa.string()), pa.array(found & 0xFFFFFFFF), pa.array(n)],
                                                  ["lang", "gram", "n"])
 
     totals = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -149,7 +188,7 @@ def detect_language(docs: DataFrame, filters: LanguageFilters, keep: tuple[str,
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*filters.languages, UNDETERMINED], object)
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", SLICE):
             texts = batch.column("_text")
             fit = np.concatenate([filters.fits(texts), np.zeros((len(texts), 1))], axis=1)
             best = np.where(_has_letter(texts), fit[:, :-1].argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
@@ -177,7 +216,7 @@ def drop_undetermined(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             texts = batch.column("text")
             foreign = (filters.fits(texts).max(axis=1, initial=0) < LEAST_FIT) & (np.diff(text_bytes(texts)[1]) >= JUDGED_GRAMS)
             yield batch.filter(pa.array(_has_letter(texts) & ~foreign))
