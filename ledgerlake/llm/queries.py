@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.byte_bpe import encode_and_decode
 from ledgerlake.llm.decontamination import benchmark_overlaps
 from ledgerlake.llm.jaccard_join import near_copies
 from ledgerlake.llm.language_filters import detect_language, fold, learn_filters
 from ledgerlake.llm.line_runs import drop_repeated_lines
 from ledgerlake.llm.packing import pack_sequences
+from ledgerlake.llm.phrase_mining import collocations
+from ledgerlake.llm.ranked_search import search
 from ledgerlake.llm.repeated_passages import remove_repeated_passages
 from ledgerlake.llm.secret_formats import KINDS, find_secrets, learn_formats
 from ledgerlake.llm.toxicity import learn_tagger, tag_toxicity
@@ -97,3 +100,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     return detect_language(docs, learn_filters(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents and the texts that they give back, both as digests."""
+    tokens = encode_and_decode(_documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return collocations(_documents(spark, folder))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
