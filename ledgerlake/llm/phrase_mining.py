@@ -18,16 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_filters import key_filter, passes
-from ledgerlake.llm.words import LOWER, WORD_BASE, mix, signed, slices, split_words, word_hashes
+from ledgerlake.llm.words import LOWER, WORD_BASE, Words, mix, signed, slices, split_words, word_hashes
 from ledgerlake.sources.tables import Warehouse
 
 LONGEST = 5
 #: Words of a shard; it may end with a few more.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 8_000_000
+#: Phrases hashed at once.
+KEY_BLOCK = 1 << 20
 #: Text bytes counted at once.
 SLICE = 4 << 20
 UNKNOWN = "und"
@@ -41,54 +44,50 @@ COUNTS = "lang string, phrase string, size int, key long, n long"
 
 @dataclass
 class Tokens:
-    """Hashed words, one after another, with the ends of their pieces and their language."""
+    """Hashed words of one language, one after another, with the ends of their pieces."""
 
     hashes: np.ndarray
     ends: np.ndarray  # for each word, the index just behind the last word of its piece
-    lang: np.ndarray
 
 
-def _salt(lang: str) -> int:
-    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
-
-
-def _tokens(batches: Iterator[pa.RecordBatch], names: list[str]):
-    """Words of each slice of texts; ``names`` collects the languages as they turn up."""
-    number = {name: i for i, name in enumerate(names)}
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, Tokens]]:
+    """The words of each slice of texts, language by language; the language is part of the hashes."""
     for batch in slices(batches, "text", SLICE):
-        words = split_words(batch.column("text"), PIECES)
-        codes = np.array([number.setdefault(x, len(number)) for x in batch.column("lang").to_pylist()], np.int32)
-        names[:] = list(number)
-        row = words.text_index()
-        lang = codes[row] if len(row) else np.zeros(0, np.int32)
-        salts = np.array([_salt(name) for name in names], np.uint64)
-        piece = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
-        last = np.flatnonzero((np.diff(piece, append=-1) != 0) | (np.diff(row, append=-1) != 0))
-        yield words, Tokens(mix(word_hashes(words) ^ salts[lang]) if len(lang) else np.zeros(0, np.uint64),
-                            np.repeat(last + 1, np.diff(last, prepend=-1)), lang)
+        for name in batch.column("lang").unique().to_pylist():
+            words = split_words(batch.column("text").filter(pc.equal(batch.column("lang"), name)), PIECES)
+            salt = int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little")
+            piece = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+            last = np.flatnonzero((np.diff(piece, append=-1) != 0) | (np.diff(words.text_index(), append=-1) != 0))
+            ends = np.repeat((last + 1).astype(np.int32), np.diff(last, prepend=-1))
+            yield name, words, Tokens(mix(word_hashes(words) ^ np.uint64(salt)), ends)
 
 
 def _keys(tokens: Tokens, first: np.ndarray, size: int) -> np.ndarray:
     """Keys of the phrases of ``size`` words that begin at the words ``first``; a word's key is its hash."""
-    if size == 1:
-        return tokens.hashes[first]
-    rolled = tokens.hashes[first]
-    for j in range(1, size):
-        rolled = rolled * np.uint64(WORD_BASE) + tokens.hashes[first + j]
-    return mix(rolled)
+    out = np.empty(len(first), np.uint64)
+    for low in range(0, len(first), KEY_BLOCK):
+        at = first[low: low + KEY_BLOCK]
+        rolled = tokens.hashes[at]
+        for j in range(1, size):
+            rolled *= np.uint64(WORD_BASE)
+            rolled += tokens.hashes[at + j]
+        out[low: low + KEY_BLOCK] = mix(rolled) if size > 1 else rolled
+    return out
 
 
 def _phrases(tokens: Tokens, sizes: range, inner: int, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each size, the first words and keys of the phrases whose parts of ``inner`` words are all frequent."""
-    first = np.arange(len(tokens.ends))
+    words = len(tokens.ends)
     if frequent is None:
-        yield 1, first, tokens.hashes
+        yield 1, np.arange(words), tokens.hashes
         return
-    whole = first[first + inner <= tokens.ends]
-    good = np.zeros(len(first) + LONGEST, bool)
-    good[whole[passes(frequent, _keys(tokens, whole, inner))]] = True
+    good = np.zeros(words + LONGEST, bool)
+    for low in range(0, words, KEY_BLOCK):
+        whole = np.arange(low, min(words, low + KEY_BLOCK))
+        whole = whole[whole + inner <= tokens.ends[whole]]
+        good[whole[passes(frequent, _keys(tokens, whole, inner))]] = True
     for size in sizes:
-        first = np.flatnonzero(good[: len(tokens.ends)])
+        first = np.flatnonzero(good[:words])
         first = first[first + size <= tokens.ends[first]]
         for j in range(1, size - inner + 1):
             first = first[good[first + j]]
@@ -99,8 +98,7 @@ def _counted(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray | N
     """Exact counts of all phrases of these sizes that pass both filters (``None``: any)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[str] = []
-        for words, tokens in _tokens(batches, names):
+        for name, words, tokens in _tokens(batches):
             data = words.data.tobytes()
             for size, first, keys in _phrases(tokens, sizes, inner, frequent):
                 if wanted is not None:
@@ -111,7 +109,7 @@ def _counted(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray | N
                 spans = zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)
                 texts = [b" ".join(data[a:b].split()) if size > 1 else data[a:b] for a, b in spans]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.array(names, object)[tokens.lang[at]], pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
+                    pa.array([name] * len(found), pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
                     pa.array(np.full(len(found), size, np.int32)), pa.array(signed(found)), pa.array(n.astype(np.int64))],
                     ["lang", "phrase", "size", "key", "n"])
 
@@ -120,31 +118,39 @@ def _counted(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray | N
 
 
 def _frequent_somewhere(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray, totals: dict[str, int], support: int) -> DataFrame:
-    """Keys of the phrases that reach some shard's part of the support."""
+    """Keys of the phrases that reach some shard's part of the support.
+
+    A shard takes in several partitions where they are small: the larger it is,
+    the more it can leave out.  In a corpus of more than ``support`` shards a
+    shard's part is a single occurrence, and it reports all its phrases once.
+    """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = list(totals)
-        held: list[Tokens] = []
+        held: dict[str, list[Tokens]] = {}
 
         def shard() -> Iterator[pa.RecordBatch]:
-            shift = np.cumsum([0, *(len(t.ends) for t in held)])
-            tokens = Tokens(np.concatenate([t.hashes for t in held]), np.concatenate([t.ends + s for t, s in zip(held, shift, strict=False)]),
-                            np.concatenate([t.lang for t in held]))
-            held.clear()
-            own = np.bincount(tokens.lang, minlength=len(names)).tolist()
-            local = np.array([-(-support * n // max(1, totals.get(name, n))) for name, n in zip(names, own, strict=True)])
-            for _, first, keys in _phrases(tokens, sizes, inner, frequent):
-                found, at, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(found[n >= local[tokens.lang[first[at]]]]))], ["key"])
-
-        for _, tokens in _tokens(batches, names):
-            held.append(tokens)
-            if sum(len(t.ends) for t in held) >= SHARD_WORDS:
+            while held:
+                name, parts = held.popitem()
+                shift = np.cumsum([0, *(len(t.ends) for t in parts)], dtype=np.int32)
+                local = -(-support * int(shift[-1]) // totals[name])
+                tokens = Tokens(np.concatenate([t.hashes for t in parts]), np.concatenate([t.ends + s for t, s in zip(parts, shift, strict=False)]))
+                del parts
+                for _, _, keys in _phrases(tokens, sizes, inner, frequent):
+                    found, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(signed(found[n >= local]))], ["key"])
+
+        words = 0
+        for name, _, tokens in _tokens(batches):
+            if name in totals and len(tokens.ends):
+                held.setdefault(name, []).append(tokens)
+                words += len(tokens.ends)
+            if words >= SHARD_WORDS:
                 yield from shard()
-        if held:
-            yield from shard()
+                words = 0
+        yield from shard()
 
-    return docs.mapInArrow(mine, "key long").distinct()
+    shards = docs.coalesce(1 + sum(totals.values()) // SHARD_WORDS)
+    return shards.mapInArrow(mine, "key long").distinct()
 
 
 def frequent_phrases(docs: DataFrame, support: int = 100, wh: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
