@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerlake.llm.words import LETTERS, WORD_BASE, mix, slices, split_words, word_hashes
 
-#: 1: the word is hashed, 0: it is ignored.
-MASKS = ("11101101", "110100111", "1110010101", "10011011001")
+#: 1: the word is hashed, 0: it is ignored.  Together they fit every passage of 8 to 13 words that counts below,
+#: wherever its replaced words are.
+MASKS = ("11111", "110111", "1101011", "11100101")
 #: A passage counts when this many consecutive words of an item (or all, in a shorter item) ...
 WINDOW_WORDS = 13
 #: ... lie on words of the document and so many of them at least are equal.
@@ -61,7 +62,7 @@ class ItemIndex:
 
     def hits(self, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Distinct (text, item, word at which the item begins or would begin)."""
-        found = []
+        found, span = [], len(hashes) + len(self.words) + 1
         for mask, (seeds, at, flags) in zip(self.masks, self.seeds, strict=True):
             own = seed_hashes(hashes, mask)
             here = np.flatnonzero(flags[own >> np.uint64(64 - FLAG_BITS)])
@@ -69,8 +70,10 @@ class ItemIndex:
             here, low, n = here[high > low], low[high > low], (high - low)[high > low]
             seed = at[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
             here = np.repeat(here, n)
-            found.append(np.stack([text[here], self.item[seed], here - (seed - self.bounds[self.item[seed]])], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            item, begin = self.item[seed], here - (seed - self.bounds[self.item[seed]])
+            found.append(np.unique(((text[here] * len(self.ids) + item) * span) + begin + len(self.words)))
+        found = np.unique(np.concatenate(found))
+        return np.stack([found // span // len(self.ids), found // span % len(self.ids), found % span - len(self.words)], axis=1)
 
     def overlap(self, hashes: np.ndarray, low: int, high: int, item: int, begin: int) -> tuple[int, int, int] | None:
         """First word, words and equal words of the passage, if the item laid at ``begin`` has one."""
