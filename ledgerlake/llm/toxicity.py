@@ -223,10 +223,10 @@ def learn_tagger(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
     evidence = np.zeros(bounds[-1])
     for begin, at, e in zip(bounds.tolist(), table.column("at").to_pylist(), table.column("evidence").to_pylist(), strict=False):
         evidence[begin + np.array(at, int)] = e
-    if len(np.unique(toxic)) == 2:
+    if len(np.unique(toxic)) == 2 and len(evidence):
         label = (evidence > 0) & np.repeat(toxic == 1, sizes)
-        whole = len(evidence) // SEGMENT * SEGMENT
-        tagger.edges, tagger.bias, tagger.slope = fit_chain(evidence[:whole].reshape(-1, SEGMENT), label[:whole].reshape(-1, SEGMENT).astype(int))
+        rest = (0, -len(evidence) % SEGMENT)  # the last segment is filled up with words that say nothing
+        tagger.edges, tagger.bias, tagger.slope = fit_chain(np.pad(evidence, rest).reshape(-1, SEGMENT), np.pad(label, rest).reshape(-1, SEGMENT).astype(int))
     if len(toxic):
         tagger.intercept, tagger.gain = fit_score(tagger.amount(evidence, bounds), toxic, 1 / rates[toxic])
     return tagger
