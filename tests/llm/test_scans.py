@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.decontamination import benchmark_overlaps, drop_contaminated
-from ledgerlake.llm.language_filters import detect_language, drop_undetermined, fold, learn_filters
+from ledgerlake.llm.decontamination import EQUAL_WORDS, MASKS, WINDOW_WORDS, benchmark_overlaps, drop_contaminated
+from ledgerlake.llm.language_filters import detect_language, drop_undetermined, fold, grams, learn_filters
 from ledgerlake.llm.secret_formats import find_secrets, infer_automaton, known_secrets, learn_formats
 from ledgerlake.llm.toxicity import ToxicTagger, learn_tagger, tag_toxicity
 from ledgerlake.llm.winnowing import likeness, with_fingerprint, with_next_document
@@ -39,6 +41,21 @@ def test_passages_are_found_through_replaced_words(make_docs, benchmark):
     assert sorted(r.doc_id for r in drop_contaminated(make_docs(texts), benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_masks_fit_every_passage_that_counts():
+    for size in range(8, WINDOW_WORDS + 1):
+        for n in range(size - -(-size * EQUAL_WORDS // WINDOW_WORDS) + 1):
+            for replaced in combinations(range(size), n):
+                kept = "".join("0" if i in replaced else "1" for i in range(size))
+                assert any(all(k >= m for k, m in zip(kept[at:], mask, strict=False)) for mask in MASKS for at in range(size - len(mask) + 1)), kept
+
+
+def test_repeated_words_stay_fast(spark, make_docs):
+    items = spark.createDataFrame([(1, "na " * 300)], "item_id int, text string")
+    start = time.monotonic()
+    assert [tuple(r)[:2] for r in benchmark_overlaps(make_docs(["na " * 4000, "no " * 50]), items).collect()] == [(0, 1)]
+    assert time.monotonic() - start < 10
+
+
 def test_only_the_contaminated_row_goes_among_shared_ids(make_docs, benchmark):
     leak, clean = prose(40, 1), prose(60, 50)
     docs = make_docs([(None, leak), (None, clean), (None, None), (1, clean), (1, leak), (2, leak)])
@@ -52,6 +69,26 @@ def test_no_benchmark_keeps_all(make_docs, benchmark):
     assert drop_contaminated(make_docs([]), benchmark).count() == 0
 
 
+def test_languages_beyond_one_mask_and_a_very_long_text(spark, make_docs):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    made = {f"l{i}": letters[i % 26] + letters[i // 26] + letters[(7 * i) % 26] for i in range(70)}
+    rows = [(f"{word} {word[::-1]}{word} " * 20, lang) for lang, word in made.items()]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    filters = learn_filters(docs)
+    found = detect_language(docs, filters, keep=("lang",)).collect()
+    assert len(filters.languages) == 70 and np.mean([r.lang == r.lang_pred for r in found]) > 0.95
+    long = make_docs([rows[0][0] * (50_000_000 // len(rows[0][0])), "..."]).withColumn("lang_pred", F.lit("clash"))
+    assert [r.n for r in drop_undetermined(long, filters).selectExpr("length(text) n").collect()][0] > 49_000_000
+
+
+def test_n_grams_do_not_depend_on_the_block_size():
+    texts = pa.array(["Ab  c!", None, "", "x", "déjà vu, 12 Déjà", "  "])
+    whole = [np.concatenate(x) for x in zip(*grams(texts), strict=True)]
+    for block in (1, 2, 5):
+        assert all((a == np.concatenate(b)).all() for a, b in zip(whole, zip(*grams(texts, block), strict=True), strict=True))
+    assert {int(g).to_bytes(4, "little") for g in whole[0][whole[1] == 0]} == {b"ab c", b"b c "}
+
+
 def test_languages_of_held_out_documents(sample):
     held_out = fold("doc_id", 4) == 2
     rows = detect_language(sample.where(held_out), learn_filters(sample.where(~held_out)), keep=("doc_id", "lang")).collect()
@@ -197,3 +234,11 @@ def test_smallest_hash_of_each_window_rightmost_of_equals(make_docs):
 def test_letters_table_splits_at_punctuation():
     words = split_words(pa.array(["Don't, stop-it!"]), LETTERS)
     assert [bytes(words.data[a:b]) for a, b in zip(words.starts, words.ends, strict=True)] == [b"don", b"t", b"stop", b"it"]
+
+
+@pytest.mark.parametrize("labelled", [[], [("vile words here", 1)], [("vile words here", 1), ("fine words there", 0)], [("", 1), (None, 0)]])
+def test_few_labelled_documents_still_give_scores(spark, make_docs, labelled):
+    docs = make_docs([t for t, _ in labelled] + ["something else", None])
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(labelled)], "doc_id long, toxic int")
+    rows = tag_toxicity(docs, learn_tagger(docs, labels)).collect()
+    assert len(rows) == len(labelled) + 2 and all(0 <= r.score <= 1 for r in rows)
