@@ -46,13 +46,11 @@ def append_posting_periods(spark: SparkSession, folder: str, warehouse: Warehous
 
 def load_counts(spark: SparkSession, folder: str, warehouse: Warehouse, rules: ProjectRules = DEFAULT) -> DataFrame:
     """Merge the monthly feed into a seeded posting history; returns row counts before, source, after."""
-    n_before = H.posting_history(warehouse).count()
     feed = J.monthly_feed(_t(spark, folder, "pj_postings"), rules)
     n_source = feed.count()
-    H.append_posting_periods(warehouse, feed)
-    n_after = H.posting_history(warehouse).count()
-    return spark.createDataFrame([("before", n_before), ("source", n_source), ("after", n_after)],
-                                 "stage string, row_count long")
+    new_periods = H.append_posting_periods(warehouse, feed)
+    n_after, n_new = H.count_with_periods(warehouse, new_periods)
+    return spark.createDataFrame([("before", n_after - n_new), ("source", n_source), ("after", n_after)], "stage string, row_count long")
 
 
 def rows_per_period(warehouse: Warehouse) -> DataFrame:

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.config import AssetRules
@@ -214,23 +215,22 @@ def cost_centre_mismatch_flag(register: DataFrame, detail: DataFrame, rules: Ass
     With the distinct cost centres of both sides (NULL is a value): 'No'
     occurs when the sets share a value, and 'Yes' when some pair differs,
     i.e. when the sets share nothing or either holds more than one value.
-    """
-    keys = register_keys(register)
-    mains = register.where(F.col("subnumber") == rules.main_subnumber)
-    keys = parent_exists(keys, mains, ["company_code", "asset"], "__has_main")
 
-    own = _detail_on_key(detail, ["cost_ctr"]).distinct()
-    main = (detail.where(F.col("sno") == rules.main_subnumber)
-            .select(F.col("cocd").alias("company_code"), "asset", "cost_ctr").distinct())
-    own_n = own.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n_own"))
-    main_n = main.groupBy("company_code", "asset").agg(F.count(F.lit(1)).alias("__n_main"))
-    # Null-safe equi-join on the cost centre itself: each distinct own centre
-    # meets at most one distinct main centre, so nothing is paired.
-    common = match_on_keys(own, main.withColumn("__shared", F.lit(True)),
-                           ["company_code", "asset", "cost_ctr"], how="inner", null_safe=True)
-    common = common.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n_common"))
-    stats = (keys.join(own_n, KEY, "left").join(main_n, ["company_code", "asset"], "left")
-             .join(common, KEY, "left").fillna(0, ["__n_own", "__n_main", "__n_common"]))
+    Each table is read once.  Repeats go first, which leaves an asset one row for
+    each subnumber and cost centre; all further steps keep the rows of an asset
+    where they are.
+    """
+    listed = register.select(*KEY, F.lit(None).cast("string").alias("cost_ctr"), F.lit(True).alias("__listed"))
+    placed = _detail_on_key(detail, ["cost_ctr"]).withColumn("__listed", F.lit(False))
+    main, own = F.col("subnumber") == rules.main_subnumber, ~F.col("__listed")
+    asset, centre = Window.partitionBy("company_code", "asset"), Window.partitionBy("company_code", "asset", "cost_ctr")
+    marked = listed.union(placed).distinct().select(
+        *KEY, "__listed", F.max(F.col("__listed") & main).over(asset).alias("__has_main"),
+        F.count(F.when(own & main, F.lit(1))).over(asset).alias("__n_main"), F.max(own & main).over(centre).alias("__shared"))
+    stats = marked.groupBy(*KEY).agg(
+        F.max("__listed").alias("__listed"), F.max("__has_main").alias("__has_main"), F.max("__n_main").alias("__n_main"),
+        F.count(F.when(own, F.lit(1))).alias("__n_own"), F.count(F.when(own & F.col("__shared"), F.lit(1))).alias("__n_common"),
+    ).where("__listed")
     comparable = F.col("__has_main") & (F.col("__n_own") > 0) & (F.col("__n_main") > 0)
     labels = F.when(~comparable, F.array(F.lit("Yes"))).otherwise(_labels(
         (F.col("__n_common") > 0, "No"),
@@ -309,25 +309,17 @@ def audit_exception_counts(register: DataFrame, rules: AssetRules = DEFAULT) ->
 
 def asset_register_reconciliation(register: DataFrame, detail: DataFrame, depreciation: DataFrame) -> DataFrame:
     """Per company: register keys, keys missing detail or depreciation, detail keys unknown to the register."""
-    reg = register.select(*KEY).distinct()
-    det = _detail_on_key(detail, []).distinct()
-    dep = depreciation.select(*KEY).distinct()
-
-    def per_company(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("company_code").agg(F.count(F.lit(1)).alias(name))
-
-    parts = [
-        per_company(reg, "register_keys"),
-        per_company(reg.join(det, KEY, "left_anti"), "missing_detail"),
-        per_company(reg.join(dep, KEY, "left_anti"), "missing_depreciation"),
-        per_company(det.join(reg, KEY, "left_anti"), "detail_orphans"),
-    ]
-    companies = reg.select("company_code").union(det.select("company_code")).union(
-        dep.select("company_code")).distinct()
-    out = companies
-    for p in parts:
-        out = out.join(p, ["company_code"], "left")
-    return out.fillna(0, ["register_keys", "missing_detail", "missing_depreciation", "detail_orphans"])
+    extracts = {"__register": register.select(*KEY), "__detail": _detail_on_key(detail, []), "__plan": depreciation.select(*KEY)}
+    marked = reduce(DataFrame.union, (df.select(*KEY, *(F.lit(name == mark).alias(mark) for mark in extracts)) for name, df in extracts.items()))
+    keys = marked.groupBy(*KEY).agg(*(F.max(mark).alias(mark) for mark in extracts))
+    listed, placed, planned = map(F.col, extracts)
+
+    def n(cond: Column, name: str) -> Column:
+        return F.count(F.when(cond, F.lit(1))).alias(name)
+
+    return keys.groupBy("company_code").agg(
+        n(listed, "register_keys"), n(listed & ~placed, "missing_detail"), n(listed & ~planned, "missing_depreciation"),
+        n(placed & ~listed, "detail_orphans"))
 
 
 def depreciation_plan_vs_detail(depreciation: DataFrame, detail: DataFrame, year: int = 2023) -> DataFrame:
@@ -368,27 +360,27 @@ def asset_audit_report(register: DataFrame, detail: DataFrame, classes: DataFram
     unless its own centre, NULL included, is among them) and the main
     asset's largest remaining life.
     """
-    main_sub = rules.main_subnumber
-    mains = register.where(F.col("subnumber") == main_sub)
-    base = parent_exists(register, mains, ["company_code", "asset"], "__has_main")
-
     own = detail.select(
         F.col("cocd").alias("company_code"), "asset", F.col("sno").alias("subnumber"),
         "cost_ctr", "location", "plnt", "room", "depstart", "use_pct", "per", "eul", "elp", "arul", "arulp",
         F.lit(True).alias("__matched"),
     )
-    main_rows = detail.where(F.col("sno") == main_sub).select(
-        F.col("cocd").alias("company_code"), "asset", "cost_ctr", "arul"
-    )
-    main_centres = main_rows.select("company_code", "asset", "cost_ctr").distinct().withColumn(
-        "__in_main", F.lit(True)
-    )
-    rows = match_on_keys(base, own, KEY)
-    rows = parent_attributes(rows, main_rows, ["company_code", "asset"], {
-        "__main_rows": F.count(F.lit(1)),
-        "__main_arul": F.max("arul"),
+    # A narrow row for each asset says all that is compared with its main asset: is it listed, and the centres and
+    # longest remaining life of its detail.  An asset has no more centres than its company.
+    key = ["company_code", "asset"]
+    centre = F.coalesce(F.concat(F.lit("="), "cost_ctr"), F.lit("none"))  # a missing centre is one of its own
+    listed_mains = register.where(F.col("subnumber") == rules.main_subnumber).select(
+        *key, F.lit(True).alias("listed"), F.lit(None).cast("string").alias("centre"), F.lit(None).cast("long").alias("life"))
+    placed_mains = detail.where(F.col("sno") == rules.main_subnumber).select(
+        F.col("cocd"), "asset", F.lit(False), centre, F.col("arul").cast("long"))
+    mains = listed_mains.union(placed_mains).groupBy(*key).agg(
+        F.max("listed").alias("__has_main"), F.count("centre").alias("__main_rows"), F.collect_set("centre").alias("__centres"),
+        F.max("life").alias("__main_arul"))
+    rows = match_on_keys(match_on_keys(register, own, KEY), mains, key).withColumns({
+        "__has_main": F.coalesce("__has_main", F.lit(False)),
+        "__main_rows": F.when(F.col("__main_rows") > 0, F.col("__main_rows")),
+        "__in_main": F.when(F.array_contains("__centres", centre), F.lit(True)),
     })
-    rows = match_on_keys(rows, main_centres, ["company_code", "asset", "cost_ctr"], null_safe=True)
     listed = species_classes(classes).groupBy("type_name").agg(F.collect_set("__catalogue_class").alias("__listed"))
     rows = lookup(rows, listed, ["type_name"]).withColumn(
         "__catalogue_class", F.when(F.array_contains("__listed", F.col("asset_class")), F.col("asset_class"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ledgerlake.operators.joins import new_rows
+from ledgerlake.operators.joins import match_on_keys, new_rows
 from ledgerlake.plans.assets import HISTORY_COLUMNS as TOTALS_COLUMNS
 from ledgerlake.plans.projects import HISTORY_COLUMNS as POSTING_COLUMNS
 from ledgerlake.plans.projects import HISTORY_SCHEMA as POSTING_SCHEMA
@@ -63,8 +63,8 @@ def loaded_period_keys(wh: Warehouse) -> DataFrame:
     return wh.read(*LOADED_PERIODS).select(*PERIOD_KEY)
 
 
-def append_posting_periods(wh: Warehouse, feed: DataFrame) -> None:
-    """Load every feed row of a (period, fiscal_year) the history does not hold yet.
+def append_posting_periods(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """Load every feed row of a (period, fiscal_year) the history does not hold yet; returns the new periods.
 
     Company is not part of the key; late rows of a loaded period are ignored.
     The loaded periods come from a small control table that is written only
@@ -83,6 +83,13 @@ def append_posting_periods(wh: Warehouse, feed: DataFrame) -> None:
     recorded = wh.replace(new_periods, "silver", "posting_periods_pending")
     wh.overwrite_partitions(new, *POSTING_HISTORY, partition_by=POSTING_PARTITIONS)
     wh.append(recorded, *LOADED_PERIODS)
+    return recorded
+
+
+def count_with_periods(wh: Warehouse, periods: DataFrame) -> tuple[int, int]:
+    """Rows of the posting history, and those of ``periods``, in one pass over its partition columns."""
+    marked = match_on_keys(posting_history(wh).select(*PERIOD_KEY), periods.select(*PERIOD_KEY, F.lit(1).alias("__chosen")), PERIOD_KEY)
+    return tuple(marked.agg(F.count("*"), F.count("__chosen")).first())
 
 
 def repair_posting_period(wh: Warehouse, feed: DataFrame, period: int, fiscal_year: int) -> None:

@@ -2,8 +2,9 @@
 
 * no Cartesian product or nested-loop join;
 * no Python evaluation in any library job;
-* no exchange into a single partition, except numbering the few distinct
-  period labels;
+* no exchange into a single partition, except the few distinct period labels
+  and extract dates;
+* comparisons within the asset register read and shuffle their tables once;
 * filters reach the Parquet scan and only needed columns are read.
 """
 
@@ -23,7 +24,8 @@ JOBS = {
         "ingest_cockpit_queue", "ingest_vendor_items", "ingest_vendor_lists", "invoice_workflow_report",
         "materials_report", "services_report", "freight_report", "cockpit_report", "vendor_items_report",
         "overdue_by_owner", "exception_backlog_by_company", "vendor_exposure_by_aging", "approx_aging_quantiles",
-        "approx_distinct_vendors", "first_rows", "duplicate_workflow_invoices")},
+        "approx_distinct_vendors", "first_rows", "duplicate_workflow_invoices",
+        "missing_invoice_candidates", "payables_backlog_trend")},
     **{n: getattr(assets, n) for n in (
         "ingest_asset_register", "ingest_asset_detail", "depreciation_long", "class_dimension", "account_dimension",
         "cost_centre_dimension", "negative_cost_flag", "zero_cost_flag", "fully_depreciated_flag",
@@ -35,7 +37,7 @@ JOBS = {
         "clean_postings", "with_period_key", "distinct_values", "settlement_links", "wbs_activity_rollup",
         "normalize_headers")},
 }
-SINGLE_PARTITION_ALLOWED = {"loaded_periods"}
+SINGLE_PARTITION_ALLOWED = {"loaded_periods", "payables_backlog_trend"}
 
 
 def plan(df) -> str:
@@ -55,6 +57,21 @@ def test_plan_shape(spark, sf_tiny, name):
         assert "SinglePartition" not in text, name
 
 
+@pytest.mark.parametrize(("name", "scans", "shuffles"), [
+    ("cost_centre_mismatch_flag", 2, 2), ("asset_register_reconciliation", 3, 2), ("asset_audit_report", 5, 6)])
+def test_scans_and_shuffles_without_broadcasts(spark, sf_tiny, name, scans, shuffles):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        text = plan(JOBS[name](spark, sf_tiny))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan") <= scans and text.count("Exchange hashpartitioning") <= shuffles
+
+
 def test_material_scan_is_pushed_and_pruned(spark, sf_tiny):
     text = plan(payables.materials_report(spark, sf_tiny))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "ledger" in line]
