@@ -3,8 +3,9 @@
 The keys of all lines seen so far lie in levelled runs: tables sorted and
 bucketed by key.  A new batch is merge-anti-joined with every run, so only keys
 new to the corpus remain; those, with the document that owns them, become a run
-of their own.  When a level has ``fanout`` runs they are compacted into one run
-of the next level, so a batch meets few runs however many came before it.
+of their own.  When a level has ``fanout`` runs, the next batch first compacts
+them into one run of the next level, so a batch meets few runs however many came
+before it.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class LineRuns:
     code points are never dropped.
     """
 
-    def __init__(self, docs: DataFrame, min_chars: int = 10, fanout: int = 4):
+    def __init__(self, docs: DataFrame, min_chars: int = 10, fanout: int = 2):
         self.spark = docs.sparkSession
         self.store = Warehouse.for_session(self.spark)
         self.name = f"line_runs_{uuid.uuid4().hex}"
@@ -51,7 +52,7 @@ class LineRuns:
     def _write(self, keys: DataFrame) -> str:
         self.written += 1
         table = f"{self.name}_{self.written}"
-        (keys.repartition(self.buckets, "k1").write.bucketBy(self.buckets, "k1").sortBy("k1", "k2")
+        (keys.repartition(self.buckets, "k1", "k2").write.bucketBy(self.buckets, "k1", "k2").sortBy("k1", "k2")
          .option("path", self.store.path("silver", table)).saveAsTable(table))
         return table
 
@@ -69,6 +70,7 @@ class LineRuns:
         A key belongs to the smallest doc_id of the batch that first had it.
         ``version`` is the hash of the text, for rows that share a doc_id.
         """
+        self._compact()
         lines = self._lines(docs.select("doc_id", "text"))
         fresh = lines.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id"))
         for level in self.levels:
@@ -76,10 +78,14 @@ class LineRuns:
                 fresh = fresh.join(self.spark.table(run).select("k1", "k2"), ["k1", "k2"], "left_anti")
         run = self._write(fresh)
         self.levels[0].append(run)
-        self._compact()
         # The document is part of the join key, so a line that is everywhere still spreads over all tasks.
-        return (lines.join(self.spark.table(run), ["k1", "k2", "doc_id"], "left_anti")
-                .groupBy("doc_id", "version").agg(F.collect_set("at").alias("dropped")))
+        dropped = lines.join(self.spark.table(run), ["k1", "k2", "doc_id"], "left_anti")
+        return self.store.replace(dropped.groupBy("doc_id", "version").agg(F.collect_set("at").alias("dropped")), "silver", f"{run}_dropped")
+
+    def close(self) -> None:
+        """Take the runs out of the catalog; what ``add`` returned stays readable."""
+        for number in range(1, self.written + 1):
+            self.spark.sql(f"drop table if exists {self.name}_{number}")
 
     def _compact(self) -> None:
         for i, level in enumerate(self.levels):
@@ -93,7 +99,7 @@ class LineRuns:
                 self.levels[i + 1].append(self._write(merged))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 2) -> DataFrame:
     """The documents without the lines that a document with a smaller doc_id already has.
 
     Returns the columns of ``docs`` with the new ``text``, then ``n_lines`` (before
@@ -115,6 +121,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
             batch = batch.where(F.col("doc_id") <= high)
         found = runs.add(batch)
         dropped = found if dropped is None else dropped.union(found)
+    runs.close()
 
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     dropped = dropped.withColumnRenamed("doc_id", "id")

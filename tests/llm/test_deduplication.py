@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import jaccard_join
 from ledgerlake.llm.components import component_labels
 from ledgerlake.llm.jaccard_join import keep_one_of_each, near_copies
-from ledgerlake.llm.line_runs import drop_repeated_lines
+from ledgerlake.llm.line_runs import LineRuns, drop_repeated_lines
 from ledgerlake.llm.repeated_passages import remove_repeated_passages
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -158,3 +158,26 @@ def test_components_of_a_long_chain(spark):
     rows = component_labels(spark.createDataFrame(links, "a long, b long")).collect()
     left, right = min(order[:31]), min(order[31:])
     assert {r.node: r.component for r in rows} == {n: left if n in order[:31] else right for n in order}
+
+
+def test_batches_join_sorted_runs_where_they_lie(spark, make_docs, monkeypatch):
+    plans = []
+    write = LineRuns._write
+
+    def noted(self, keys):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        return write(self, keys)
+
+    monkeypatch.setattr(LineRuns, "_write", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = LineRuns(make_docs([]))
+        for batch in range(4):
+            runs.add(make_docs([(10 * batch + i, f"a line of text {i}\nnumber {batch} of them {i}") for i in range(5)]))
+        assert runs.levels == [[f"{runs.name}_4", f"{runs.name}_5"], [f"{runs.name}_3"]]
+        runs.close()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The third table written is the compaction of the first two, which joins nothing.
+    assert [text.count("Bucketed: true") for text in plans] == [0, 1, 0, 1, 2]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith(runs.name)]
