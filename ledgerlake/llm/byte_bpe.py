@@ -29,7 +29,7 @@ from ledgerlake.llm.words import slices
 #: Words as byte-level vocabularies split them: contractions, then letters, digits or symbols with a space before them, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Unicode's white space.  A word never goes on where white space follows something else, so texts fall into chunks there.
-SPACE = "\\t-\\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CUT = re.compile(f"[^{SPACE}](?=[{SPACE}])")
 #: Characters of a text, bytes of a word and ids that are handled at once; none of them limits what is handled.
