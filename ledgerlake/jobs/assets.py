@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -192,6 +194,11 @@ def depreciation_plan_vs_detail(spark: SparkSession, folder: str) -> DataFrame:
     return A.depreciation_plan_vs_detail(_t(spark, folder, "fa_depreciation"), _t(spark, folder, "fa_detail"))
 
 
+def book_value_forecast(spark: SparkSession, folder: str, first_month: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Book value of every asset at the end of the depreciation plan, and the month that uses it up."""
+    return A.book_value_forecast(_t(spark, folder, "fa_register"), _t(spark, folder, "fa_depreciation"), first_month)
+
+
 def ingest_register_extracts(spark: SparkSession, base_path: str, inventory_path: str, keys_path: str, construction_path: str,
                              warehouse: Warehouse) -> DataFrame:
     """The asset register as it is delivered, in four raw extracts.

@@ -236,3 +236,8 @@ def ingest_vendor_workbooks(spark: SparkSession, path: str, warehouse: Warehouse
     services, carriers = P.ingest_vendor_lists(lists, rules)
     return union_extracts((warehouse.replace(services, "bronze", "critical_service_vendors"),
                            warehouse.replace(carriers, "bronze", "carriers")))
+
+
+def invoice_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice with its number of rows in the cockpit, the workflow queue, each ledger and the freight movements."""
+    return P.invoice_trace(*(_x(spark, folder).table(t) for t in ("ap_cockpit", "ap_workflow", "ap_line_items", "ap_freight_moves")))

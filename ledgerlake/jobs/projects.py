@@ -13,6 +13,7 @@ from ledgerlake.plans import histories as H
 from ledgerlake.plans.assets import auc_without_settlement as unsettled
 from ledgerlake.plans import projects as J
 from ledgerlake.plans import runs
+from ledgerlake.plans import settlement as S
 from ledgerlake.sources.extracts import Extracts
 from ledgerlake.sources.files import read_report_lines
 from ledgerlake.sources.specs import read_extract
@@ -171,3 +172,22 @@ def auc_cost_reconciliation(spark: SparkSession, folder: str, rules: ProjectRule
     links = J.settlement_links(_t(spark, folder, "pj_settlement_lines"))
     return J.auc_cost_reconciliation(links, _t(spark, folder, "pj_postings"), _t(spark, folder, "fa_register"),
                                      Warehouse.for_session(spark), rules)
+
+
+def settle_project_costs(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT,
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Cost of every WBS element settled on the receivers of its rule; returns settled and unsettled rows.
+
+    The settled shares and the costs without a valid rule replace a gold table each.
+    """
+    wh = warehouse or Warehouse.for_session(spark)
+    costs = wh.replace(S.element_costs(_t(spark, folder, "pj_postings"), rules), "silver", "element_costs")
+    by_element, parts = S.element_rules(_t(spark, folder, "pj_settlement_lines"))
+    return (wh.replace(S.settled_shares(costs, by_element, parts), "gold", "settled_costs")
+            .union(wh.replace(S.unsettled_costs(costs, by_element), "gold", "unsettled_costs")))
+
+
+def auc_capitalization_backlog(spark: SparkSession, folder: str, rules: ProjectRules = DEFAULT) -> DataFrame:
+    """Assets under construction: are their projects finished, when was cost last posted, what value waits?"""
+    return S.auc_capitalization_backlog(*(_t(spark, folder, t) for t in ("pj_settlement_lines", "pj_structure", "pj_postings", "fa_register")),
+                                        rules)

@@ -14,6 +14,7 @@ detail rows therefore costs no more than one with two.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import replace
 from functools import reduce
@@ -454,6 +455,39 @@ def auc_without_settlement(register: DataFrame, links: DataFrame, auc_classes: t
     return aucs.join(linked, ["company_code", "asset"], "left_anti")
 
 
+def book_value_forecast(register: DataFrame, wide: DataFrame, first_month: dt.date) -> DataFrame:
+    """Book value of every asset at the end of the depreciation plan, and the month in which the plan uses it up.
+
+    The plan counts from ``first_month``, the first month not yet in the book
+    values.  Amounts keep their signs: negative ones lower the value.  Exact
+    repeats of an input row count once.  An asset without a book value has no
+    forecast, and one that starts at 0 or less is never used up.
+
+    Book values and month columns are stacked and grouped by asset together, so
+    the tables meet in one shuffle and the plan never becomes a row per month.
+    """
+    months = sorted((day, name) for name, day in month_columns(wide) if day >= first_month)
+    money = "decimal(28,2)"
+    values = ingest_asset_register(register.distinct()).select(*KEY, "current_book_value")
+    plans = wide.distinct().withColumns({c: as_identifier(c, "0") for c in ("asset", "subnumber")}).select(*KEY, *(c for _, c in months))
+    totals = values.unionByName(plans, allowMissingColumns=True).groupBy(*KEY).agg(
+        F.sum("current_book_value").cast(money).alias("book_value"),
+        F.array(*(F.struct(F.lit(day).alias("month"), F.coalesce(F.sum(c), F.lit(0)).cast(money).alias("amount")) for day, c in months))
+        .cast(f"array<struct<month: date, amount: {money}>>").alias("plan"))
+
+    def after_month(state: Column, step: Column) -> Column:
+        value = (state["value"] + step["amount"]).cast(money)
+        return F.struct(value.alias("value"), F.coalesce(state["used_up"], F.when(value <= 0, step["month"])).alias("used_up"))
+
+    start = F.struct(F.coalesce("book_value", F.lit(0)).cast(money).alias("value"), F.lit(None).cast("date").alias("used_up"))
+    ends = totals.withColumn("end", F.aggregate("plan", start, after_month))
+    planned = (F.col("end.value") - F.coalesce("book_value", F.lit(0))).cast(money)
+    return ends.select(
+        *KEY, "book_value", planned.alias("planned"),
+        F.when(F.col("book_value").isNotNull(), F.col("end.value")).alias("closing_value"),
+        F.when(F.col("book_value") > 0, F.col("end.used_up")).alias("exhausted_on"))
+
+
 # ---------------------------------------------------------------- raw extracts
 
 # Raw asset register extract: ids canonical (missing as 0), money as decimal.

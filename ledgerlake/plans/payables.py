@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.config import PayablesRules
@@ -18,7 +18,7 @@ from ledgerlake.functions import payables_rules as R
 from ledgerlake.functions.columns import age_days, as_reference_number, composite_key, parse_date_prefix, strip_text
 from ledgerlake.operators.aggregates import distinct_rows
 from ledgerlake.operators.joins import lookup, match_on_keys, match_where
-from ledgerlake.operators.reshape import filter_recent, first_rows
+from ledgerlake.operators.reshape import filter_recent, first_rows, union_extracts
 from ledgerlake.operators.windows import keep_first
 from ledgerlake.sources.specs import ExtractSpec, Field
 
@@ -320,6 +320,33 @@ def missing_invoice_candidates(items: DataFrame, workflow: DataFrame) -> DataFra
         F.coalesce(F.col("vendor") == F.col("__vendor"), F.lit(False)).alias("same_vendor"))
 
 
+def invoice_trace(cockpit: DataFrame, workflow: DataFrame, line_items: DataFrame, moves: DataFrame) -> DataFrame:
+    """Where every invoice has been seen: capture cockpit, workflow queue, ledgers, freight movements.
+
+    An invoice is a company with a reference, compared as exact text; a freight
+    movement names it as its bill of lading.  Rows without a company or with a
+    blank reference belong to no invoice.  Exact repeats of a movement count
+    once.  More than one vendor hints at several invoices under one number.
+
+    The extracts are stacked as narrow rows and counted together, so a number
+    that many rows share is reduced before the shuffle.
+    """
+    def seen(extract: DataFrame, where: Column, vendor: str | None = "vendor", date: str | None = "document_date") -> DataFrame:
+        return extract.where("company_code is not null and trim(reference) != ''").select(
+            "company_code", "reference", where.alias("seen_in"),
+            (F.col(vendor) if vendor else F.lit(None).cast("string")).alias("vendor"),
+            (F.col(date) if date else F.lit(None).cast("date")).alias("document_date"))
+
+    freight = distinct_rows(moves.withColumnRenamed("bill_of_lading", "reference").where("trim(reference) != ''"))
+    rows = union_extracts((
+        seen(cockpit, F.lit("cockpit"), date=None), seen(workflow, F.lit("workflow")),
+        seen(line_items, F.col("ledger")), seen(freight, F.lit("freight"), vendor=None)))
+    places = {"cockpit": "cockpit", "workflow": "workflow", "materials": "MAT", "services": "SERV", "vendor_items": "VEND", "freight": "freight"}
+    return rows.groupBy("company_code", "reference").agg(
+        *(F.count_if(F.col("seen_in") == place).alias(name) for name, place in places.items()),
+        F.countDistinct("vendor").alias("vendors"), F.min("document_date").alias("first_date"))
+
+
 # ---------------------------------------------------------------- raw extracts
 
 # Raw materials line-item extract: display headers, month-first date-times.

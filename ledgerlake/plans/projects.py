@@ -109,17 +109,22 @@ def settlement_records(lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         F.get(fields, 0).alias("receiver"),
         F.get(fields, 1).alias("shrt_txt_receivers"),
+        F.get(fields, 2).alias("percent"),
     )
 
 
-def settlement_links(lines: DataFrame) -> DataFrame:
-    """Asset-under-construction links: the WBS of the nearest WBS line above each FXA line.
+def rule_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with the WBS element of the nearest WBS line at or above them (``wbs``) and their ``__tag``.
 
-    The carry never crosses files; FXA lines before any WBS line get NULL.
+    The carry never crosses files; lines before any WBS line get NULL.
     """
     tagged = split_tagged_records(settlement_records(lines), "receiver", "__tag")
-    filled = forward_fill(tagged, "__element", "file_name", "line_no", "wbs")
-    return filled.where(F.col("__tag") == "FXA").select(
+    return forward_fill(tagged, "__element", "file_name", "line_no", "wbs")
+
+
+def settlement_links(lines: DataFrame) -> DataFrame:
+    """Asset-under-construction links: the WBS of the nearest WBS line above each FXA line."""
+    return rule_lines(lines).where(F.col("__tag") == "FXA").select(
         "file_name", "line_no", F.col("__cocd").alias("cocd"), "wbs", F.col("__auc").alias("auc"),
         "shrt_txt_receivers",
     )

@@ -37,6 +37,7 @@ QUERIES = [
     "depreciation_by_class_month",
     "cost_centre_dimension",
     "depreciation_plan_vs_detail",
+    "book_value_forecast",
 ]
 
 

@@ -25,17 +25,17 @@ JOBS = {
         "materials_report", "services_report", "freight_report", "cockpit_report", "vendor_items_report",
         "overdue_by_owner", "exception_backlog_by_company", "vendor_exposure_by_aging", "approx_aging_quantiles",
         "approx_distinct_vendors", "first_rows", "duplicate_workflow_invoices",
-        "missing_invoice_candidates", "payables_backlog_trend")},
+        "missing_invoice_candidates", "payables_backlog_trend", "invoice_trace")},
     **{n: getattr(assets, n) for n in (
         "ingest_asset_register", "ingest_asset_detail", "depreciation_long", "class_dimension", "account_dimension",
         "cost_centre_dimension", "negative_cost_flag", "zero_cost_flag", "fully_depreciated_flag",
         "class_excluded_flag", "inventory_number_flag", "no_depreciation_reason", "capitalization_year",
         "orphan_sub_asset_flag", "not_depreciating_flag", "location_flag", "cost_centre_mismatch_flag",
         "outlives_parent_flag", "wrong_class_flag", "audit_exception_counts", "asset_register_reconciliation",
-        "asset_audit_report", "depreciation_report", "depreciation_by_class_month")},
+        "asset_audit_report", "depreciation_report", "depreciation_by_class_month", "book_value_forecast")},
     **{n: getattr(projects, n) for n in (
         "clean_postings", "with_period_key", "distinct_values", "settlement_links", "wbs_activity_rollup",
-        "normalize_headers")},
+        "normalize_headers", "auc_capitalization_backlog", "settle_project_costs")},
 }
 SINGLE_PARTITION_ALLOWED = {"loaded_periods", "payables_backlog_trend"}
 
