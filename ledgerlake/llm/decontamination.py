@@ -29,6 +29,8 @@ EQUAL_WORDS = 10
 #: Benchmark characters that are sent to the tasks at once.
 BLOCK_CHARS = 20_000_000
 FLAG_BITS = 22
+#: Text bytes searched at once.
+SLICE = 1 << 20
 
 
 def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -133,7 +135,7 @@ def _passages(index: ItemIndex, texts: pa.Array) -> dict[tuple[int, int], tuple[
 def _search(ids: list, texts: list[str], id_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(ids, texts)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             best = _passages(index, batch.column("text"))
             names = ["start_word", "n_words", "n_equal"]
             yield pa.RecordBatch.from_arrays(
@@ -147,7 +149,7 @@ def _search(ids: list, texts: list[str], id_type: pa.DataType):
 def _without_passages(ids: list, texts: list[str]):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(ids, texts)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             kept = np.ones(batch.num_rows, bool)
             kept[[text for text, _ in _passages(index, batch.column("text"))]] = False
             yield batch.filter(pa.array(kept))

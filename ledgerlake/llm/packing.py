@@ -24,6 +24,8 @@ from ledgerlake.sources.tables import Warehouse
 
 #: Pieces of one length that are ranked together in one group.
 RANKED_TOGETHER = 200_000
+#: Text bytes turned into ids at once.
+SLICE = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1,
@@ -38,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_path)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             ids, bounds = encode(batch.column("text"))
             sizes = np.diff(bounds) + 1
             pieces = -(-sizes // capacity)
