@@ -27,7 +27,7 @@ LETTERS = "a-zß-öø-ÿ"
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9\n]+")
 #: Distinct chunks kept between batches; beyond it the memory starts afresh.
-KEPT_CHUNKS = 1_500_000
+KEPT_CHUNKS = 300_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
