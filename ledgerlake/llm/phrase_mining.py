@@ -1,9 +1,10 @@
 """Frequent phrases and collocations by partitioned mining.
 
-Documents fall into shards that fit a task.  A phrase that is frequent in the
-whole corpus must be frequent in at least one shard, measured against the
-shard's share of the words.  So every shard is mined completely at its own lower
-support, and whatever is frequent somewhere is then counted exactly everywhere.
+Documents fall into shards.  Every shard counts all its phrases in a fixed number
+of counters, several phrases to a counter, and the counters of all shards are
+added up.  A phrase that is frequent in the whole corpus has a counter that
+reaches the support; what has such a counter is then counted exactly.  So what a
+shard hands on doesn't grow with the corpus.
 
 Pairs of words come first.  Longer phrases are only looked for where all their
 pairs are frequent, which leaves little of most texts.  Languages are mined side
@@ -22,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bit_filters import key_filter, passes
+from ledgerlake.llm.bit_filters import COUNTER_BLOCKS, add_keys, counter_blocks, frequency_filter, key_filter, new_counters, passes
 from ledgerlake.llm.words import LOWER, WORD_BASE, Words, mix, signed, slices, split_words, word_hashes
 from ledgerlake.sources.tables import Warehouse
 
 LONGEST = 5
-#: Words of a shard; it may end with a few more.
+#: Words of a shard, on average.
 SHARD_WORDS = 8_000_000
 #: Phrases hashed at once.
 KEY_BLOCK = 1 << 20
@@ -117,40 +118,23 @@ def _counted(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray | N
         F.first("size").alias("size"), F.first("key").alias("key"), F.sum("n").alias("n"))
 
 
-def _frequent_somewhere(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray, totals: dict[str, int], support: int) -> DataFrame:
-    """Keys of the phrases that reach some shard's part of the support.
+def _mined(docs: DataFrame, sizes: range, inner: int, frequent: np.ndarray, totals: dict[str, int], support: int) -> np.ndarray:
+    """The filter of the phrases that may occur ``support`` times or more.
 
-    A shard takes in several partitions where they are small: the larger it is,
-    the more it can leave out.  In a corpus of more than ``support`` shards a
-    shard's part is a single occurrence, and it reports all its phrases once.
+    A shard takes in several partitions where they are small: its counters take
+    the same room for few phrases as for many.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[Tokens]] = {}
-
-        def shard() -> Iterator[pa.RecordBatch]:
-            while held:
-                name, parts = held.popitem()
-                shift = np.cumsum([0, *(len(t.ends) for t in parts)], dtype=np.int32)
-                local = -(-support * int(shift[-1]) // totals[name])
-                tokens = Tokens(np.concatenate([t.hashes for t in parts]), np.concatenate([t.ends + s for t, s in zip(parts, shift, strict=False)]))
-                del parts
-                for _, _, keys in _phrases(tokens, sizes, inner, frequent):
-                    found, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(signed(found[n >= local]))], ["key"])
-
-        words = 0
+        counters = new_counters()
         for name, _, tokens in _tokens(batches):
-            if name in totals and len(tokens.ends):
-                held.setdefault(name, []).append(tokens)
-                words += len(tokens.ends)
-            if words >= SHARD_WORDS:
-                yield from shard()
-                words = 0
-        yield from shard()
+            if name in totals:
+                for _, _, keys in _phrases(tokens, sizes, inner, frequent):
+                    add_keys(counters, keys)
+        yield from counter_blocks(counters)
 
     shards = docs.coalesce(1 + sum(totals.values()) // SHARD_WORDS)
-    return shards.mapInArrow(mine, "key long").distinct()
+    return frequency_filter(shards.mapInArrow(mine, COUNTER_BLOCKS), support)
 
 
 def frequent_phrases(docs: DataFrame, support: int = 100, wh: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
@@ -172,7 +156,7 @@ def frequent_phrases(docs: DataFrame, support: int = 100, wh: Warehouse | None =
     found = [words.where(F.col("n") >= support)]
     for inner, lengths in ((1, range(2, 3)), (2, range(3, LONGEST + 1))):
         frequent = key_filter(found[-1])
-        wanted = key_filter(_frequent_somewhere(texts, lengths, inner, frequent, totals, support))
+        wanted = _mined(texts, lengths, inner, frequent, totals, support)
         counts = _counted(texts, lengths, inner, frequent, wanted).where(F.col("n") >= support)
         found.append(wh.replace(counts, "silver", f"phrase_counts_{lengths[-1]}"))
     columns = ["lang", "phrase", "size", "n"]

@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import phrase_mining, ranked_search
+from ledgerlake.llm import bit_filters, phrase_mining, ranked_search
 from ledgerlake.llm.phrase_mining import collocations, frequent_phrases
 from ledgerlake.llm.ranked_search import search
 
@@ -56,6 +57,35 @@ def test_collocations_of_real_and_of_no_documents(sample, make_docs):
     assert phrases.count() == sizes.count() == 0
 
 
+def test_only_frequent_phrases_are_counted_in_a_corpus_of_many_shards(make_docs, monkeypatch):
+    filters, count = [], phrase_mining._counted
+
+    def counted(docs, sizes, inner, frequent, wanted):
+        filters.append(wanted)
+        return count(docs, sizes, inner, frequent, wanted)
+
+    monkeypatch.setattr(phrase_mining, "_counted", counted)
+    monkeypatch.setattr(phrase_mining, "SHARD_WORDS", 100)
+    rng = random.Random(3)
+    texts = [" ".join(["new york city", *(f"w{rng.randint(0, 60)}" for _ in range(150))]) for _ in range(40)]
+    phrases, _ = frequent_phrases(make_docs(texts).repartition(40), support=20)
+    found = Counter(r["size"] for r in phrases.collect())
+    assert [int(np.bitwise_count(f).sum()) for f in filters[1:]] == [found[2], found[3] + found[4] + found[5]] == [2, 1]
+
+
+@pytest.mark.parametrize("support", [3, 255, 700])
+def test_a_filter_of_frequent_keys_adds_up_all_parts(spark, support):
+    def part(batches):
+        counters = bit_filters.new_counters()
+        for batch in batches:
+            for i in batch.column("id").to_pylist():
+                bit_filters.add_keys(counters, np.repeat(np.array([5, 7, 1 << 20], np.uint64) << np.uint64(40), [support, support // 3 + 1, (support - 1) // 3 if i else 0]))
+        yield from bit_filters.counter_blocks(counters)
+
+    table = bit_filters.frequency_filter(spark.range(0, 3, 1, 3).mapInArrow(part, bit_filters.COUNTER_BLOCKS), support)
+    assert bit_filters.passes(table, np.array([5, 7, 1 << 20, 9], np.uint64) << np.uint64(40)).tolist() == [True, True, False, False]
+
+
 def brute_search(docs, items, best: int) -> list[tuple]:
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
