@@ -36,7 +36,7 @@ def _pairs(spark: SparkSession, history_path: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], PAIR_SCHEMA)
+        return spark.range(0).select(F.from_json(F.lit("{}"), PAIR_SCHEMA).alias("pair")).select("pair.*")
 
 
 def append_batch(batch: DataFrame, batch_id: int, history_path: str, rules: ProjectRules = DEFAULT) -> None:
@@ -61,7 +61,9 @@ def append_batch(batch: DataFrame, batch_id: int, history_path: str, rules: Proj
 def start_posting_stream(spark: SparkSession, landing: str, schema: StructType, history_path: str,
                          checkpoint: str, rules: ProjectRules = DEFAULT, max_files_per_batch: int = 8):
     """Start the stream over extract files whose months landed in order (oldest first)."""
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
+    # A batch reads its files whole however few columns it uses, so the others are left out before.
+    source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
+              .select(*POSTING_COLUMNS))
     return (
         source.writeStream.foreachBatch(lambda df, batch_id: append_batch(df, batch_id, history_path, rules))
         .option("checkpointLocation", checkpoint)

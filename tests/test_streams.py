@@ -7,6 +7,8 @@ import os
 import tempfile
 import time
 
+from ledgerlake.plans.projects import POSTING_COLUMNS
+from ledgerlake.streaming import posting_stream
 from ledgerlake.streaming.posting_stream import run_posting_stream
 from ledgerlake.streaming.workflow_stream import run_workflow_stream
 
@@ -88,3 +90,17 @@ def test_a_month_in_several_files_and_batches_loads_every_row_once(spark):
     land(2, [posting("ignored", 1, 2023, 2), posting("b", 2, 2023, 2)], 2)
     expected = sorted([*(f"a{i}" for i in range(10)), "b", "late file"])
     assert run() == expected and run() == expected
+
+
+def test_posting_stream_hands_on_only_the_columns_of_the_history(spark, monkeypatch):
+    landing, history, ckpt = scratch("landing"), scratch("history"), scratch("ckpt")
+    spark.createDataFrame([posting("a", 1, 2023, 1)], POSTINGS).write.parquet(landing)
+    seen, append = [], posting_stream.append_batch
+
+    def watched(batch, *rest):
+        seen.append(batch.columns)
+        append(batch, *rest)
+
+    monkeypatch.setattr(posting_stream, "append_batch", watched)
+    out = run_posting_stream(spark, landing, spark.createDataFrame([], POSTINGS).schema, history, ckpt)
+    assert seen == [POSTING_COLUMNS] and out.count() == 1
