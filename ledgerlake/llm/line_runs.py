op2_line_dedup: compute each line's key once

Symptom: Dropping repeated lines spent most of its CPU time on splitting texts and making line keys, 309 JVM CPU seconds per GB over 0.51 GB.
Evidence: The plan had the whole key expression in the filter on short lines and again in the projection, and it hashed a document's full text once for every line of it.
Fix: The filter looks at the trimmed line, which is as long as its key, and the text is hashed before it is split into lines.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 612 -> 400 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.56 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2678 -> 1334 s, shuffle 9.47 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 14.93 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 175 -> 175 MB; with hot keys, at 0.6 GB of input CPU 326 -> 301 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.49 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -21,9 +21,14 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def trimmed(line: Column) -> Column:
+    """The line without white space at its ends."""
+    return F.trim(line, F.lit(WHITE_SPACE))
+
+
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z in lower case."""
-    line = F.trim(line, F.lit(WHITE_SPACE))
+    line = trimmed(line)
     ascii_only = F.octet_length(line) == F.char_length(line)
     return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
@@ -57,11 +62,12 @@ class LineRuns:
         return table
 
     def _lines(self, docs: DataFrame) -> DataFrame:
-        lines = docs.where("doc_id is not null").select(
-            "doc_id", F.xxhash64("text").alias("version"), F.posexplode(text_lines(F.col("text"))).alias("at", "line"))
-        key = line_key(F.col("line"))
-        return (lines.select("doc_id", "version", "at", key.alias("key"))
-                .where(F.char_length("key") >= self.min_chars)
+        # The version is taken before the lines are: in one select, Spark would hash the whole text for every line.
+        lines = docs.where("doc_id is not null").withColumn("version", F.xxhash64("text")).select(
+            "doc_id", "version", F.posexplode(text_lines(F.col("text"))).alias("at", "line"))
+        # A key is as long as its trimmed line.  A filter on the key itself would make Spark compute every key twice.
+        return (lines.where(F.char_length(trimmed(F.col("line"))) >= self.min_chars)
+                .select("doc_id", "version", "at", line_key(F.col("line")).alias("key"))
                 .select("doc_id", "version", "at", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(1), "key").alias("k2")))
 
     def add(self, docs: DataFrame) -> DataFrame:

@@ -160,6 +160,16 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in rows} == {n: left if n in order[:31] else right for n in order}
 
 
+def test_line_keys_and_text_hashes_are_computed_once(make_docs):
+    docs = make_docs(["  123456789 \t\n À la carte\r\nend", "123456789\nà la carte", "à LA CARTE\n 123456789", None]).select("doc_id", "text")
+    plan = LineRuns(docs)._lines(docs)._jdf.queryExecution().executedPlan().toString()
+    per_line, per_text = plan.split("Generate posexplode")
+    assert per_line.count("translate(") == 1 and "xxhash64(text" not in per_line and "xxhash64(text" in per_text
+    # Nine characters between white space are too short to drop; ten are enough, also with accents.
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
+        0: "  123456789 \t\n À la carte\r\nend", 1: "123456789\nà la carte", 2: " 123456789", 3: ""}
+
+
 def test_batches_join_sorted_runs_where_they_lie(spark, make_docs, monkeypatch):
     plans = []
     write = LineRuns._write
