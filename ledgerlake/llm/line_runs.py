op2_line_dedup: split each batch's texts once

Symptom: Every batch of documents was read, split into lines and turned into line keys twice, first to find the new keys and then to find the lines to drop.
Evidence: The plans had 8 Generate nodes for 4 batches, and the stages with them were the slowest ones, with 8 CPU seconds each over 0.51 GB.
Fix: A batch's line keys are written to a table under the shared folder, and both steps read that table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 612 -> 400 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.56 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2678 -> 1334 s, shuffle 9.47 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 14.93 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 175 -> 175 MB; with hot keys, at 0.6 GB of input CPU 326 -> 301 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.49 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -77,7 +77,8 @@ class LineRuns:
         ``version`` is the hash of the text, for rows that share a doc_id.
         """
         self._compact()
-        lines = self._lines(docs.select("doc_id", "text"))
+        # Written down, because the batch's keys are needed twice and reading them costs far less than splitting the texts again.
+        lines = self.store.replace(self._lines(docs.select("doc_id", "text")), "silver", f"{self.name}_lines_{self.written}")
         fresh = lines.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id"))
         for level in self.levels:
             for run in level:

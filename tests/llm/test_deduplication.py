@@ -16,6 +16,7 @@ from ledgerlake.llm.components import component_labels
 from ledgerlake.llm.jaccard_join import keep_one_of_each, near_copies
 from ledgerlake.llm.line_runs import LineRuns, drop_repeated_lines
 from ledgerlake.llm.repeated_passages import remove_repeated_passages
+from ledgerlake.sources.tables import Warehouse
 
 SPACE = " \t\n\x0b\x0c\r"
 LOW = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
@@ -170,6 +171,26 @@ def test_line_keys_and_text_hashes_are_computed_once(make_docs):
         0: "  123456789 \t\n À la carte\r\nend", 1: "123456789\nà la carte", 2: " 123456789", 3: ""}
 
 
+def test_a_batch_splits_its_texts_once(make_docs, monkeypatch):
+    plans = []
+    replace, write = Warehouse.replace, LineRuns._write
+
+    def noted(function):
+        def call(self, rows, *names):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return function(self, rows, *names)
+        return call
+
+    monkeypatch.setattr(Warehouse, "replace", noted(replace))
+    monkeypatch.setattr(LineRuns, "_write", noted(write))
+    runs = LineRuns(make_docs([]))
+    found = [runs.add(make_docs(batch)).collect() for batch in (
+        [(1, "a line of text\nanother line"), (None, "another line"), (2, "A LINE OF TEXT")], [(3, "another line\nown words only"), (4, None)])]
+    runs.close()
+    assert [[(r.doc_id, r.dropped) for r in rows] for rows in found] == [[(2, [0])], [(3, [0])]]
+    assert sum(text.count("Generate posexplode") for text in plans) == 2
+
+
 def test_batches_join_sorted_runs_where_they_lie(spark, make_docs, monkeypatch):
     plans = []
     write = LineRuns._write
